@@ -34,3 +34,16 @@ def lower_words(text: Column) -> Column:
     """Lower-case (Unicode rules) and split at runs of whitespace, dropping
     empty tokens; punctuation stays part of a token."""
     return F.filter(F.split(F.lower(text), r"\s+"), lambda t: t != "")
+
+
+def any_contains(arr: Column, keyword: str) -> Column:
+    """True when some element contains ``keyword``; null or empty arrays
+    give false."""
+    return F.coalesce(F.exists(arr, lambda x: x.contains(keyword)), F.lit(False))
+
+
+def split_fields(text: Column, sep: str, n: int) -> list[Column]:
+    """The first ``n`` trimmed fields of a separated string (missing fields
+    are null; ``get`` never raises on a short row)."""
+    parts = F.split(text, sep)
+    return [F.trim(F.get(parts, i)) for i in range(n)]

@@ -1,0 +1,84 @@
+"""Relational building blocks that carry more than one Spark call: SQL over
+named DataFrames, defaulted outer joins, two-level aggregates, per-key
+lists, row-wise user functions and generated tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame under its keyword name and run ``text``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)
+
+
+def left_join_default(left: DataFrame, right: DataFrame, on: str | Sequence[str],
+                      defaults: Mapping[str, object]) -> DataFrame:
+    """Left outer join where unmatched rows get ``defaults`` for the right
+    side's columns."""
+    joined = left.join(right, on, "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with no null, and no NaN in floating columns, among ``cols``."""
+    cond = F.lit(True)
+    for c in cols:
+        ok = F.col(c).isNotNull()
+        if dict(df.dtypes)[c] in ("double", "float"):
+            ok = ok & ~F.isnan(c)
+        cond = cond & ok
+    return df.where(cond)
+
+
+def two_level_aggregate(df: DataFrame, bucket: Column, value: str,
+                        inner: Callable[[Column], Column] = F.max,
+                        outer: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """``outer`` over buckets of ``inner`` within each bucket; the bucket is
+    an explicit column, so the result never depends on physical partitions."""
+    per = df.groupBy(bucket.alias("bucket")).agg(inner(F.col(value)).alias("inner"))
+    return per.agg(outer(F.col("inner")).alias("result"))
+
+
+def collect_by_key(df: DataFrame, key: str, value: str, distinct: bool = True) -> DataFrame:
+    """Each key's values as a sorted list (de-duplicated first when
+    ``distinct``, by a partial aggregation before the collecting shuffle)."""
+    src = df.select(key, value).distinct() if distinct else df.select(key, value)
+    return src.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("values"))
+
+
+def concat_by_key(df: DataFrame, key: str, value: str, sep: str = ",") -> DataFrame:
+    """Each key's sorted values joined into one string with ``sep``."""
+    lists = collect_by_key(df, key, value)
+    return lists.select(key, F.array_join(F.transform("values", lambda v: v.cast("string")), sep).alias("text"))
+
+
+def most_frequent(df: DataFrame, col: str) -> DataFrame:
+    """The commonest non-null value (ties to the smallest)."""
+    return df.agg(F.mode(col, deterministic=True).alias(col))
+
+
+def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply a user's pandas function to every batch of rows (Arrow
+    batches, one Python worker per partition)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield fn(b)
+    return df.mapInPandas(run, schema)
+
+
+def random_normal(spark: SparkSession, n: int, mean: float = 0.0, sd: float = 1.0,
+                  partitions: int = 8, seed: int = 42) -> DataFrame:
+    """``n`` draws from N(mean, sd^2), generated in parallel partitions."""
+    return spark.range(0, n, numPartitions=partitions).select(
+        "id", (F.lit(mean) + F.lit(sd) * F.randn(seed)).alias("value"))
+
+
+def with_constant(df: DataFrame, name: str, value: object) -> DataFrame:
+    return df.withColumn(name, F.lit(value))
