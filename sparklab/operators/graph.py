@@ -7,10 +7,10 @@ test convergence with one aggregate per round."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import work_dir
 
 
 class NoConvergence(RuntimeError):
@@ -82,68 +82,91 @@ def subgraph(vertices: DataFrame, edges: DataFrame, keep, id_col: str = "id",
 
 
 class _Rounds:
-    """Keeps the per-round state cached and checkpoints it every
-    ``checkpoint_every`` rounds to the shared checkpoint folder."""
-
-    def __init__(self, spark, checkpoint_every: int):
-        checkpoint_root(spark)
-        self.every = checkpoint_every
-        self.held: list[DataFrame] = []
-
-    def keep(self, df: DataFrame, round_no: int) -> DataFrame:
-        if self.every and round_no % self.every == 0:
-            df = df.checkpoint(eager=True)
-        else:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.held.append(df)
-        if len(self.held) > 3:
-            self.held.pop(0).unpersist()
-        return df
-
-    def release(self):
-        for df in self.held:
-            df.unpersist()
+    """Per-round state of an iterative job, written once per round as a
+    small table under a fresh folder in the shared checkpoint root and read
+    back, which cuts the lineage every round.  The round's stopping measure
+    is observed while the table is written (``DataFrame.observe``), so a
+    round costs one job.  Tables of earlier rounds, written by this run, are
+    removed once the next round has been written."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.base = work_dir(spark, name)
+        self.previous: str | None = None
+
+    def write(self, df: DataFrame, round_no: int, **measures: Column) -> tuple[DataFrame, dict]:
+        path = f"{self.base}/round={round_no}"
+        obs = Observation(f"{self.base.rsplit('/', 1)[-1]}-{round_no}")
+        df.observe(obs, *[m.alias(k) for k, m in measures.items()]).write.parquet(path)
+        metrics = obs.get
+        if self.previous:
+            _remove_own_folder(self.spark, self.previous)
+        self.previous = path
+        return self.spark.read.parquet(path), metrics
+
+
+def _remove_own_folder(spark, path: str) -> None:
+    """Delete a folder this run wrote (never a path from an argument)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
              max_iter: int = 500, id_col: str = "id", src: str = "src", dst: str = "dst",
-             checkpoint_every: int = 2) -> DataFrame:
+             rounds_per_job: int = 5, broadcast_vertices: int = 2_000_000) -> DataFrame:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum r(u)/outdeg(u)``
     over edges ``u -> v`` (parallel edges count; sinks pass nothing on),
     iterated until no vertex moves by ``tol`` or more.
 
-    Parallel edges are collapsed into one weighted edge once, up front, and
-    the weighted edge list is cached and reused by every round."""
+    Parallel edges are collapsed into one weighted edge up front, and every
+    vertex gets a zero-weight self edge that carries its previous rank, so
+    one join and one aggregation per round yield both the new rank and its
+    change.  ``rounds_per_job`` rounds are chained into one job (one write,
+    one stopping test on the last round's change); the extra rounds after
+    the change first drops below ``tol`` only move ranks closer to the
+    fixed point."""
     spark = edges.sparkSession
     out = edges.groupBy(F.col(src).alias("_u")).agg(F.count(F.lit(1)).alias("_out"))
     weighted = (edges.groupBy(F.col(src).alias("_u"), F.col(dst).alias("_v"))
                 .agg(F.count(F.lit(1)).alias("_m"))
                 .join(out, "_u")
-                .select("_u", "_v", (F.col("_m") / F.col("_out")).alias("_w"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    rounds = _Rounds(spark, checkpoint_every)
-    ranks = rounds.keep(vertex_ids.select(id_col, F.lit(reset).alias("rank")), 1)
+                .select("_u", "_v", (F.col("_m") / F.col("_out")).alias("_w"), F.lit(False).alias("_self")))
+    selves = vertex_ids.select(F.col(id_col).alias("_u"), F.col(id_col).alias("_v"), F.lit(0.0).alias("_w"),
+                               F.lit(True).alias("_self"))
+    graph = weighted.unionByName(selves).persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = _Rounds(spark, "pagerank")
+    ranks = vertex_ids.select(id_col, F.lit(reset).alias("rank"))
+
+    # Ranks are one row per vertex: broadcast them to the edge scan when the
+    # vertex count is under ``broadcast_vertices``; above it, a shuffle join.
+    small = vertex_ids.count() <= broadcast_vertices
+
+    def step(r: DataFrame) -> DataFrame:
+        side = r.select(F.col(id_col).alias("_u"), F.col("rank").alias("_r"))
+        return (graph.join(F.broadcast(side) if small else side, "_u")
+                .groupBy(F.col("_v").alias(id_col))
+                .agg(F.sum(F.col("_r") * F.col("_w")).alias("_s"),
+                     F.max(F.when(F.col("_self"), F.col("_r"))).alias("_old"))
+                .select(id_col, (F.lit(reset) + F.lit(1 - reset) * F.col("_s")).alias("rank"), "_old"))
     try:
-        for i in range(1, max_iter + 1):
-            sums = (weighted.join(ranks.select(F.col(id_col).alias("_u"), "rank"), "_u")
-                    .groupBy(F.col("_v").alias(id_col)).agg(F.sum(F.col("rank") * F.col("_w")).alias("_s")))
-            new = (ranks.join(sums, id_col, "left")
-                   .select(id_col, (F.lit(reset) + F.lit(1 - reset) * F.coalesce("_s", F.lit(0.0))).alias("rank"),
-                           F.abs(F.lit(reset) + F.lit(1 - reset) * F.coalesce("_s", F.lit(0.0)) - F.col("rank"))
-                           .alias("_delta")))
-            new = rounds.keep(new, i + 1)
-            moved = new.agg(F.max("_delta")).collect()[0][0]
+        done = 0
+        while done < max_iter:
+            new = ranks
+            for _ in range(min(rounds_per_job, max_iter - done)):
+                new = step(new.select(id_col, "rank"))
+                done += 1
+            new, m = rounds.write(new, done, moved=F.max(F.abs(F.col("rank") - F.col("_old"))))
             ranks = new.select(id_col, "rank")
-            if moved is None or moved < tol:
+            if m["moved"] is None or m["moved"] < tol:
                 return ranks
         raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
     finally:
-        weighted.unpersist()
+        graph.unpersist()
 
 
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst", max_iter: int = 200,
-                         checkpoint_every: int = 2) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
     """Label every vertex with the smallest id of its weakly connected
     component.
 
@@ -156,8 +179,8 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str =
              .unionByName(edges.select(F.col(dst).alias("_a"), F.col(src).alias("_b")))
              .where(F.col("_a") != F.col("_b")).distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
-    rounds = _Rounds(spark, checkpoint_every)
-    labels = rounds.keep(vertex_ids.select(id_col, F.col(id_col).alias("label")), 1)
+    rounds = _Rounds(spark, "components")
+    labels = vertex_ids.select(id_col, F.col(id_col).alias("label"))
     try:
         for i in range(1, max_iter + 1):
             nbr = (links.join(labels.select(F.col(id_col).alias("_b"), F.col("label").alias("_l")), "_b")
@@ -168,10 +191,9 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str =
             parents = hooked.select(F.col(id_col).alias("_p"), F.col("label").alias("_pl"))
             jumped = (hooked.join(parents, hooked["label"] == parents["_p"], "left")
                       .select(id_col, F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"))
-            jumped = rounds.keep(jumped, i + 1)
-            changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+            jumped, m = rounds.write(jumped, i, changed=F.count_if(F.col("label") != F.col("_old")))
             labels = jumped.select(id_col, "label")
-            if changed == 0:
+            if m["changed"] == 0:
                 return labels
         raise NoConvergence(f"components did not settle in {max_iter} rounds")
     finally:
@@ -180,7 +202,7 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str =
 
 def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col: str = "id",
                    src: str = "src", dst: str = "dst", weight: str = "weight",
-                   max_iter: int = 10000, checkpoint_every: int = 2) -> DataFrame:
+                   max_iter: int = 10000) -> DataFrame:
     """Directed weighted distances from ``source`` (+inf when unreachable).
 
     A frontier version of Bellman-Ford: each round relaxes only the edges
@@ -195,21 +217,20 @@ def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col:
     if lightest.where(F.col("_w") < 0).limit(1).count():
         lightest.unpersist()
         raise ValueError("shortest_paths needs non-negative weights")
-    rounds = _Rounds(spark, checkpoint_every)
+    rounds = _Rounds(spark, "shortest_paths")
     # One state table per round: (vertex, distance, improved-last-round flag).
-    state = rounds.keep(vertex_ids.where(F.col(id_col) == F.lit(source))
-                        .select(F.col(id_col).alias("_u"), F.lit(0.0).alias("d"),
-                                F.lit(True).alias("_fresh")), 0)
+    state = vertex_ids.where(F.col(id_col) == F.lit(source)).select(
+        F.col(id_col).alias("_u"), F.lit(0.0).alias("d"), F.lit(True).alias("_fresh"))
     try:
         for i in range(1, max_iter + 1):
             cand = (state.where("_fresh").join(lightest, "_u")
                     .groupBy(F.col("_v").alias("_u")).agg(F.min(F.col("d") + F.col("_w")).alias("_c")))
             better = F.col("_c").isNotNull() & (F.col("d").isNull() | (F.col("_c") < F.col("d")))
-            state = rounds.keep(
+            state, m = rounds.write(
                 state.join(cand, "_u", "full").select(
                     "_u", F.when(better, F.col("_c")).otherwise(F.col("d")).alias("d"),
-                    better.alias("_fresh")), i)
-            if state.where("_fresh").limit(1).count() == 0:
+                    better.alias("_fresh")), i, fresh=F.count_if(F.col("_fresh")))
+            if m["fresh"] == 0:
                 break
         else:
             raise NoConvergence(f"distances did not settle in {max_iter} rounds")

@@ -47,9 +47,10 @@ def pair_statistics(ratings: DataFrame, entity: str, via: str,
     """Sums over common raters for both orders of every co-rated pair.
 
     Pairs are built once per unordered pair (``a < b``) inside each ``via``
-    group, aggregated with a partial (map-side) aggregation right after the
-    join, mirrored, and only then joined with per-entity counts and norms,
-    so the large pair table is never widened before it shrinks.
+    group and aggregated right after the join; the per-entity counts and
+    norms are joined onto the half table, and only then is each row
+    mirrored into its two orders (no shuffle), so the joins see half the
+    rows.
     """
     pairs = pairs_within_key(ratings, via, entity, ["rating"], max_rows_per_block)
     ra, rb = F.col("rating_a"), F.col("rating_b")
@@ -58,15 +59,15 @@ def pair_statistics(ratings: DataFrame, entity: str, via: str,
         F.sum(ra).alias("s_a"), F.sum(rb).alias("s_b"),
         F.sum(ra * rb).alias("s_ab"),
         F.sum(ra * ra).alias("s_aa"), F.sum(rb * rb).alias("s_bb"))
-    both = half.select(F.inline(F.array(
-        F.struct(F.col("a"), F.col("b"), "n", "s_a", "s_b", "s_ab", "s_aa", "s_bb"),
-        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n",
-                 F.col("s_b").alias("s_a"), F.col("s_a").alias("s_b"), "s_ab",
-                 F.col("s_bb").alias("s_aa"), F.col("s_aa").alias("s_bb")))))
     stats = entity_stats(ratings, entity)
     sa = stats.select(F.col(entity).alias("a"), F.col("n_e").alias("n_a"), F.col("norm_e").alias("norm_a"))
     sb = stats.select(F.col(entity).alias("b"), F.col("n_e").alias("n_b"), F.col("norm_e").alias("norm_b"))
-    return both.join(sa, "a").join(sb, "b")
+    joined = half.join(sa, "a").join(sb, "b")
+    keep = ["n", "s_ab"]
+    swap = [("a", "b"), ("s_a", "s_b"), ("s_aa", "s_bb"), ("n_a", "n_b"), ("norm_a", "norm_b")]
+    forward = [F.col(c) for c in keep] + [F.col(x) for pair in swap for x in pair]
+    backward = [F.col(c) for c in keep] + [c for x, y in swap for c in (F.col(y).alias(x), F.col(x).alias(y))]
+    return joined.select(F.inline(F.array(F.struct(*forward), F.struct(*backward))))
 
 
 def _div(num: Column, den: Column) -> Column:
