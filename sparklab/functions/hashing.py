@@ -13,12 +13,10 @@ _TWO_32 = 4294967296
 
 
 def utf16_units(s: Column) -> Column:
-    """The UTF-16 code units of a string as ``array<bigint>``."""
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n = (F.length(hexed) / 4).cast("int")
-    units = F.transform(F.sequence(F.lit(1), n),
-                        lambda i: F.conv(F.substring(hexed, i * 4 - 3, 4), 16, 10).cast("bigint"))
-    return F.when(n > 0, units).otherwise(F.array().cast("array<bigint>"))
+    """The UTF-16 code units of a string as ``array<bigint>``: the UTF-16BE
+    bytes in hex, cut into 4-digit groups."""
+    groups = F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
+    return F.transform(groups, lambda g: F.conv(g, 16, 10).cast("bigint"))
 
 
 def string_hash32(s: Column) -> Column:

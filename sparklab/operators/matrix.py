@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +55,39 @@ def column_stats(entries: DataFrame, n_rows: Column | int, n_cols: int) -> DataF
                        F.col("nonzeros").cast("bigint"))
 
 
-def gram(df: DataFrame, vec: str, d: int) -> np.ndarray:
-    """``A^T A`` of a row matrix with ``d`` columns: ``d(d+1)/2`` sums in one
-    aggregation pass, returned as a d x d array (model-sized)."""
-    x = F.col(vec)
-    exprs = [F.sum(x[a] * x[b]).alias(f"g{a}_{b}") for a in range(d) for b in range(a, d)]
-    row = df.agg(*exprs).collect()[0]
+def gram(entries: DataFrame, d: int) -> np.ndarray:
+    """``A^T A`` (d x d, model-sized) from coordinate entries: products of
+    the stored values that share a row (pairs inside each row, hot rows
+    salted) summed per column pair, plus the squared norms on the diagonal.
+    The work follows the non-zeros, not ``rows x d^2``."""
+    pairs = pairs_within_key(entries.select("i", "j", "value"), "i", "j", ["value"])
+    off = pairs.groupBy("j_a", "j_b").agg(F.sum(F.col("value_a") * F.col("value_b")).alias("g"))
+    diag = entries.groupBy("j").agg(F.sum(F.col("value") * F.col("value")).alias("g"))
     g = np.zeros((d, d))
-    for a in range(d):
-        for b in range(a, d):
-            g[a, b] = g[b, a] = row[f"g{a}_{b}"] or 0.0
+    for r in off.collect():
+        g[r["j_a"], r["j_b"]] = g[r["j_b"], r["j_a"]] = r["g"]
+    for r in diag.collect():
+        g[r["j"], r["j"]] = r["g"]
     return g
 
 
+def gram_dense(df: DataFrame, vec: Column, d: int) -> np.ndarray:
+    """``A^T A`` of a dense row matrix with few columns in one pass: each
+    Arrow batch contributes ``X^T X`` computed with NumPy inside its task,
+    and Spark sums the ``d * d`` partial products (a partial aggregation per
+    partition, then one small merge)."""
+    def partial(batches):
+        for b in batches:
+            x = np.array(b["v"].tolist(), dtype=float).reshape(-1, d)
+            yield pd.DataFrame({"g": [(x.T @ x).ravel().tolist()]})
+    parts = df.select(vec.alias("v")).mapInPandas(partial, "g array<double>")
+    cells = parts.select(F.posexplode("g").alias("k", "g")).groupBy("k").agg(F.sum("g").alias("g"))
+    g = np.zeros(d * d)
+    for r in cells.collect():
+        g[r["k"]] = r["g"]
+    return g.reshape(d, d)
+
+
 def multiply_small(vec: Column, b: Sequence[Sequence[float]]) -> Column:
     """Row vector times a small literal matrix ``b`` (d x k) as an array of k."""
     k = len(b[0])
@@ -75,19 +96,20 @@ def multiply_small(vec: Column, b: Sequence[Sequence[float]]) -> Column:
                      for col in cols])
 
 
-def svd_from_gram(df: DataFrame, vec: str, d: int, k: int):
-    """Truncated SVD of a tall row matrix: eigen-decompose the d x d Gram
-    matrix; singular values are the square roots of its top-k eigenvalues,
-    V its eigenvectors, and ``U = A V diag(1/sigma)`` is computed row by row
-    on the executors.  Requires ``k <= d``."""
+def svd_from_gram(df: DataFrame, vec: Column, d: int, k: int):
+    """Truncated SVD of a tall dense row matrix (``vec`` holds each row):
+    eigen-decompose the d x d Gram matrix;
+    singular values are the square roots of its top-k eigenvalues, V its
+    eigenvectors, and ``U = A V diag(1/sigma)`` is computed row by row on
+    the executors.  Requires ``k <= d``."""
     if k > d:
         raise ValueError(f"k={k} exceeds the {d} columns")
-    vals, vecs = np.linalg.eigh(gram(df, vec, d))
+    vals, vecs = np.linalg.eigh(gram_dense(df, vec, d))
     order = np.argsort(vals)[::-1][:k]
     sigma = np.sqrt(np.clip(vals[order], 0.0, None))
     v = vecs[:, order]
     scaled = [[float(v[r, c] / sigma[c]) if sigma[c] > 0 else 0.0 for c in range(k)] for r in range(d)]
-    return sigma, v, multiply_small(F.col(vec), scaled)
+    return sigma, v, multiply_small(vec, scaled)
 
 
 def column_similarities(entries: DataFrame) -> DataFrame:

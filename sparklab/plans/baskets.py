@@ -49,11 +49,16 @@ def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many baskets hold each unordered item pair.  Pairs are generated
     inside each basket (quadratic only in one basket's size) and counted
     with a map-side partial aggregation."""
-    b = _baskets(spark, data_dir).select(F.array_sort("items").alias("s"))
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("s")), lambda i: F.transform(
-        F.slice("s", i + 1, F.size("s")), lambda other: F.struct(F.element_at("s", i).alias("item_a"),
-                                                                  other.alias("item_b")))))
-    return (b.where(F.size("s") > 1).select(F.inline(pairs))
+    empty = F.struct(F.array().cast("array<string>").alias("seen"),
+                     F.array().cast("array<struct<item_a:string,item_b:string>>").alias("pairs"))
+
+    def add(acc, item):
+        new_pairs = F.transform(acc["seen"], lambda a: F.struct(a.alias("item_a"), item.alias("item_b")))
+        return F.struct(F.concat(acc["seen"], F.array(item)).alias("seen"),
+                        F.concat(acc["pairs"], new_pairs).alias("pairs"))
+    sorted_items = F.array_sort(basket_items(F.col("items")))
+    pairs = F.aggregate(sorted_items, empty, add)["pairs"]
+    return (read_table(spark, data_dir, "basket_lines").select(F.inline(pairs))
             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")))
 
 

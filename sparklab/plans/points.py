@@ -116,7 +116,7 @@ def points_svd(spark: SparkSession, data_dir: str, k: int = 5,
     """Top ``k`` singular values; U (distributed, one row per point) and V
     are saved as tables."""
     pts = dense_points(spark, data_dir)
-    sigma, v, u_expr = mx.svd_from_gram(pts, "x", DIMS, k)
+    sigma, v, u_expr = mx.svd_from_gram(pts, F.col("x"), DIMS, k)
     save_table(pts.select("point_id", u_expr.alias("u")), u_table)
     save_table(spark.createDataFrame([(d, [float(x) for x in v[d]]) for d in range(DIMS)],
                                      "dim int, v array<double>"), v_table)

@@ -59,13 +59,22 @@ def sms_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sms_hashed_tf(spark: SparkSession, data_dir: str, buckets: int = 1000) -> DataFrame:
     """Term counts in ``buckets`` hash buckets, computed inside each row
-    (no shuffle): bucket = pmod(murmur3(token), buckets)."""
-    t = _messages(spark, data_dir).select("msg_id", lower_words(F.col("message")).alias("_t"))
-    b = t.select("msg_id", "_t", F.transform("_t", lambda w: F.pmod(F.hash(w), F.lit(buckets))).alias("_b"))
-    idx = F.array_sort(F.array_distinct("_b"))
-    return b.select("msg_id", idx.alias("indices"),
-                    F.transform(idx, lambda k: F.size(F.filter("_b", lambda x: x == k)).cast("double")).alias("counts"),
-                    F.size("_t").alias("n_tokens"))
+    (no shuffle): bucket = pmod(murmur3(token), buckets).  The sorted bucket
+    list is folded into (bucket, count) runs with lambdas that touch only
+    their own arguments."""
+    tokens = lower_words(F.col("message"))
+    ordered = F.array_sort(F.transform(tokens, lambda w: F.pmod(F.hash(w), F.lit(buckets))))
+    empty = F.array().cast("array<struct<b:int,c:double>>")
+
+    def add(acc, b):
+        last = F.element_at(acc, -1)
+        bumped = F.concat(F.slice(acc, 1, F.size(acc) - 1),
+                          F.array(F.struct(b.alias("b"), (last["c"] + 1).alias("c"))))
+        fresh = F.concat(acc, F.array(F.struct(b.alias("b"), F.lit(1.0).alias("c"))))
+        return F.when((F.size(acc) > 0) & (last["b"] == b), bumped).otherwise(fresh)
+    runs = _messages(spark, data_dir).select("msg_id", F.aggregate(ordered, empty, add).alias("_r"),
+                                             F.size(tokens).alias("n_tokens"))
+    return runs.select("msg_id", F.col("_r.b").alias("indices"), F.col("_r.c").alias("counts"), "n_tokens")
 
 
 def sms_tf_idf(spark: SparkSession, data_dir: str, min_doc_freq: int = 2) -> DataFrame:

@@ -64,12 +64,16 @@ def format_libsvm(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(" ", F.col("label").cast("string"), pairs).alias("value"))
 
 
-def dense_from_sparse(size: int | Column, indices: str = "indices", values: str = "values") -> Column:
-    """A dense ``array<double>`` of length ``size`` with absent entries 0."""
-    lookup = F.map_from_arrays(F.col(indices), F.col(values))
-    n = size if isinstance(size, Column) else F.lit(size)
-    return F.transform(F.sequence(F.lit(0), n - 1),
-                       lambda d: F.coalesce(F.element_at(lookup, d), F.lit(0.0)))
+def dense_from_sparse(size: int, indices: str = "indices", values: str = "values") -> Column:
+    """A dense ``array<double>`` of length ``size`` with absent entries 0.
+
+    The sparse pairs are folded into a zero array; the lambdas touch only
+    their own arguments, so the (interpreted) higher-order functions never
+    re-evaluate the column expressions that produced the pairs."""
+    zeros = F.array_repeat(F.lit(0.0), size)
+    return F.aggregate(
+        F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), zeros,
+        lambda acc, e: F.transform(acc, lambda x, pos: F.when(pos == e["i"], e["v"]).otherwise(x)))
 
 
 def parse_lpsa_lines(df: DataFrame, id_col: str = "point_id", text_col: str = "line",
