@@ -116,9 +116,18 @@ def nearest_neighbours(pairs: DataFrame, similarity: Column, k: int = 50) -> Dat
     return top_k_per_key(sims, "a", [F.col("similarity").desc(), F.col("b").asc()], k)
 
 
-def weighted_scores(contrib: DataFrame, target: str, item: str) -> DataFrame:
+def weighted_scores(contrib: DataFrame, target: str, item: str, bounded_per_target: bool = False) -> DataFrame:
     """``sum(sim * rating) / sum(sim)`` per (target, item); zero weight sums
-    give no row."""
+    give no row.
+
+    With ``bounded_per_target`` (each target's contributions are bounded,
+    as in item mode: capped ratings x neighbours per item) contributions are
+    hash-partitioned by the target alone, so the aggregation and the
+    per-target ranking share one shuffle.  Otherwise the aggregation keys on
+    (target, item), which stays balanced when a popular target receives
+    unbounded contributions."""
+    if bounded_per_target:
+        contrib = contrib.repartition(target)
     return (contrib.groupBy(target, item)
             .agg(F.sum(F.col("similarity") * F.col("rating")).alias("_num"),
                  F.sum("similarity").alias("_den"))
@@ -139,7 +148,8 @@ def recommend_item_based(capped: DataFrame, neighbours: DataFrame, exclude: Data
     (capped ratings) x (neighbours per item)."""
     contrib = (capped.select(user, F.col(item).alias("a"), "rating")
                .join(neighbours.select("a", F.col("b").alias(item), "similarity"), "a"))
-    scores = weighted_scores(contrib, user, item).join(exclude, [user, item], "left_anti")
+    scores = weighted_scores(contrib, user, item, bounded_per_target=True).join(
+        exclude, [user, item], "left_anti")
     return rank_scores(scores, user, item, k)
 
 
