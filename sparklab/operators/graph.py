@@ -6,8 +6,10 @@ test convergence with one aggregate per round."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -84,10 +86,9 @@ def subgraph(vertices: DataFrame, edges: DataFrame, keep, id_col: str = "id",
 class _Rounds:
     """Per-round state of an iterative job, written once per round as a
     small table under a fresh folder in the shared checkpoint root and read
-    back, which cuts the lineage every round.  The round's stopping measure
-    is observed while the table is written (``DataFrame.observe``), so a
-    round costs one job.  Tables of earlier rounds, written by this run, are
-    removed once the next round has been written."""
+    back, which cuts the lineage every round.  The round's stopping measures
+    are one aggregate over the written table.  Tables of earlier rounds,
+    written by this run, are removed once the next round has been written."""
 
     def __init__(self, spark, name: str):
         self.spark = spark
@@ -96,13 +97,13 @@ class _Rounds:
 
     def write(self, df: DataFrame, round_no: int, **measures: Column) -> tuple[DataFrame, dict]:
         path = f"{self.base}/round={round_no}"
-        obs = Observation(f"{self.base.rsplit('/', 1)[-1]}-{round_no}")
-        df.observe(obs, *[m.alias(k) for k, m in measures.items()]).write.parquet(path)
-        metrics = obs.get
+        df.write.parquet(path)
         if self.previous:
             _remove_own_folder(self.spark, self.previous)
         self.previous = path
-        return self.spark.read.parquet(path), metrics
+        written = self.spark.read.parquet(path)
+        metrics = written.agg(*[m.alias(k) for k, m in measures.items()]).collect()[0].asDict()
+        return written, metrics
 
 
 def _remove_own_folder(spark, path: str) -> None:
@@ -114,7 +115,8 @@ def _remove_own_folder(spark, path: str) -> None:
 
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
              max_iter: int = 500, id_col: str = "id", src: str = "src", dst: str = "dst",
-             rounds_per_job: int = 5, broadcast_vertices: int = 2_000_000) -> DataFrame:
+             rounds_per_job: int = 5, broadcast_vertices: int = 2_000_000,
+             extrapolate: bool = True) -> DataFrame:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum r(u)/outdeg(u)``
     over edges ``u -> v`` (parallel edges count; sinks pass nothing on),
     iterated until no vertex moves by ``tol`` or more.
@@ -125,7 +127,12 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset:
     change.  ``rounds_per_job`` rounds are chained into one job (one write,
     one stopping test on the last round's change); the extra rounds after
     the change first drops below ``tol`` only move ranks closer to the
-    fixed point."""
+    fixed point.
+
+    With ``extrapolate``, once the per-round shrink rate of the change is
+    steady across two jobs, the remaining geometric tail along the dominant
+    direction is added in one step (extrapolation in the manner of Kamvar
+    et al., 2003); the stopping test is always taken on a plain round."""
     spark = edges.sparkSession
     out = edges.groupBy(F.col(src).alias("_u")).agg(F.count(F.lit(1)).alias("_out"))
     weighted = (edges.groupBy(F.col(src).alias("_u"), F.col(dst).alias("_v"))
@@ -150,21 +157,42 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset:
                      F.max(F.when(F.col("_self"), F.col("_r"))).alias("_old"))
                 .select(id_col, (F.lit(reset) + F.lit(1 - reset) * F.col("_s")).alias("rank"), "_old"))
     try:
-        done = 0
+        done, norms, last_jump = 0, [], -10
         while done < max_iter:
             new = ranks
             for _ in range(min(rounds_per_job, max_iter - done)):
                 new = step(new.select(id_col, "rank"))
                 done += 1
-            new, m = rounds.write(new, done, moved=F.max(F.abs(F.col("rank") - F.col("_old"))))
+            delta = F.col("rank") - F.col("_old")
+            new, m = rounds.write(new, done, moved=F.max(F.abs(delta)), sq=F.sum(delta * delta))
             ranks = new.select(id_col, "rank")
             if m["moved"] is None or m["moved"] < tol:
                 return ranks
+            norms.append(math.sqrt(m["sq"] or 0.0))
+            rate = _stable_rate(norms, rounds_per_job)
+            if extrapolate and rate is not None and len(norms) - last_jump >= 2:
+                # The error shrinks by ``rate`` per round along the dominant
+                # direction; add the rest of that geometric tail at once.
+                ranks = new.select(id_col, (F.col("rank") + (F.col("rank") - F.col("_old")) * (rate / (1 - rate)))
+                                   .alias("rank"))
+                last_jump = len(norms)
         raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
     finally:
         graph.unpersist()
 
 
+def _stable_rate(norms: list[float], rounds_per_job: int, agree: float = 0.02) -> float | None:
+    """Per-round shrink rate of the change norm from the last three jobs,
+    when the two estimates agree within ``agree`` and lie in (0, 1)."""
+    if len(norms) < 3 or min(norms[-3:]) <= 0:
+        return None
+    r1 = (norms[-2] / norms[-3]) ** (1.0 / rounds_per_job)
+    r2 = (norms[-1] / norms[-2]) ** (1.0 / rounds_per_job)
+    if 0 < r2 < 1 and abs(r1 - r2) <= agree * r2:
+        return r2
+    return None
+
+
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str = "id",
                          src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
     """Label every vertex with the smallest id of its weakly connected

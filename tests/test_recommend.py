@@ -17,6 +17,8 @@ CASES = [
     (plans.user_cf_recommend, plans.USER_CF_RECOMMEND_SQL),
     (plans.product_buyer_stats, plans.PRODUCT_BUYER_STATS_SQL),
     (plans.nearest_buyers, plans.NEAREST_BUYERS_SQL),
+    (plans.item_full_cosine_neighbours, plans.ITEM_FULL_COSINE_NEIGHBOURS_SQL),
+    (plans.user_pearson_neighbours, plans.USER_PEARSON_NEIGHBOURS_SQL),
 ]
 
 
