@@ -105,3 +105,27 @@ def test_forest_submission_beats_majority(spark, small_dir):
     unlabelled = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/passengers.parquet' WHERE survived IS NULL").fetchall()[0][0]
     assert len(rows) == unlabelled
     assert {r.prediction for r in rows} <= {0, 1}
+
+
+def test_forest_held_out_accuracy(spark, small_dir):
+    """The survival forest's settings beat the commoner class on a held-out 30%."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from sparklab.operators.features import seeded_split
+    from sparklab.operators.models import with_vector
+    feats = with_vector(plans.passenger_features(spark, small_dir).where(F.col("label").isNotNull()), "features", "fv")
+    train, test = seeded_split(feats, "passenger_id", 7, 0.7)
+    model = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=10, impurity="entropy",
+                                   maxDepth=4, seed=42).fit(train)
+    rows = model.transform(test).select("label", "prediction").collect()
+    acc = sum(1 for r in rows if r.label == r.prediction) / len(rows)
+    ones = sum(1 for r in rows if r.label == 1.0) / len(rows)
+    assert acc > max(ones, 1 - ones)
+
+
+def test_boosted_survival_mechanics(spark, small_dir):
+    """Probabilities lie in [0, 1] and predictions follow the 0.4 cut-off
+    (checked with few rounds; the job itself runs 1,000)."""
+    rows = plans.passenger_boosted_survival(spark, small_dir, rounds=10).collect()
+    unlabelled = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/passengers.parquet' WHERE survived IS NULL").fetchall()[0][0]
+    assert len(rows) == unlabelled
+    assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability > 0.4) for r in rows)

@@ -145,3 +145,9 @@ def test_clusters_cost(spark, small_dir, job, table):
         for k, r in enumerate(rows):
             d = ((centres - x[k]) ** 2).sum(axis=1)
             assert d[got[r.point_id].cluster] <= d.min() + 1e-9
+
+
+def test_indexed_gbt_importances(spark, small_dir):
+    plans.points_indexed_gbt(spark, small_dir).collect()
+    imp = [r.importance for r in spark.table("points_gbt_importances").collect()]
+    assert len(imp) == 20 and all(v >= 0 for v in imp) and sum(imp) == pytest.approx(1.0)
