@@ -61,3 +61,11 @@ def test_als_shapes(spark, small_dir):
     assert len(rows) == n
     mse = sum((r.rating - r.prediction) ** 2 for r in rows) / n
     assert all(r.mse == pytest.approx(mse) for r in rows)
+
+
+def test_als_explicit_held_out(spark, small_dir):
+    from sparklab.plans.factorization import als_explicit_fit
+    rows = als_explicit_fit(spark, small_dir).collect()
+    assert rows
+    mse = sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows)
+    assert all(r.mse == pytest.approx(mse) for r in rows)
