@@ -6,7 +6,7 @@ and 2."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, LogisticRegressionModel,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)

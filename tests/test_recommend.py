@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sparklab.operators import recommend as cf
 from sparklab.plans import recommend as plans
