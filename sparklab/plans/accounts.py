@@ -3,6 +3,8 @@ typing and null tokens, distinct counts, string-key ids and a catalog load."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,10 +66,15 @@ def account_int_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("user_log_acct", "int_id", shared.alias("collides"))
 
 
-def load_user_map_table(spark: SparkSession, data_dir: str,
-                        table: str = "user_product_map_typed") -> DataFrame:
+def load_user_map_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Create the typed export table if absent (at a fresh location), append
-    one load of the typed rows and read the table back by its name."""
+    one load of the typed rows and read the table back by its qualified name.
+
+    Pass ``table`` to load into a standing table (each call appends one more
+    load); without it, each run loads into its own new table, so a repeated
+    run reports one load."""
+    if table is None:
+        table = "user_product_map_typed_" + uuid.uuid4().hex[:8]
     location = work_dir(spark, "user_product_map_table")
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({EXPORT_DDL}) USING parquet "

@@ -25,16 +25,15 @@ CASES = [
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
-    if job is accounts.load_user_map_table:
-        spark.sql("DROP TABLE IF EXISTS user_product_map_typed")
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
 def test_second_load_doubles_rows(spark, small_dir):
-    spark.sql("DROP TABLE IF EXISTS user_product_map_typed")
-    once = accounts.load_user_map_table(spark, small_dir).count()
-    twice = accounts.load_user_map_table(spark, small_dir).count()
+    spark.sql("DROP TABLE IF EXISTS standing_export")
+    once = accounts.load_user_map_table(spark, small_dir, "standing_export").count()
+    twice = accounts.load_user_map_table(spark, small_dir, "standing_export").count()
     assert twice == 2 * once
+    assert accounts.load_user_map_table(spark, small_dir).count() == once
 
 
 def _java_hash(s: str) -> int:
