@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def pairs_within_key(df: DataFrame, key: str, member: str, values: Sequence[str],
-                     max_rows_per_block: int = 1000) -> DataFrame:
+                     max_rows_per_block: int = 1000, group_bound: int | None = None) -> DataFrame:
     """Every pair of rows of one key with ``member_a < member_b``.
 
     Output columns: ``key``, ``{member}_a``, ``{member}_b`` and each value as
@@ -22,8 +22,14 @@ def pairs_within_key(df: DataFrame, key: str, member: str, values: Sequence[str]
     Each pair is produced exactly once: in group ``(i, j)`` the left row
     comes from block ``i`` and the right row from block ``j``, and the
     ``a < b`` test keeps one orientation.  Cold keys keep ``s = 1`` and are
-    not replicated.
+    not replicated.  When the caller knows every group holds at most
+    ``group_bound <= max_rows_per_block`` rows (e.g. ratings capped per
+    user), the salting step is skipped.
     """
+    if group_bound is not None and group_bound <= max_rows_per_block:
+        left = df.select(key, F.col(member).alias(f"{member}_a"), *[F.col(v).alias(f"{v}_a") for v in values])
+        right = df.select(key, F.col(member).alias(f"{member}_b"), *[F.col(v).alias(f"{v}_b") for v in values])
+        return left.join(right, key).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
     sizes = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > max_rows_per_block)
              .select(key, F.ceil(F.col("_n") / F.lit(max_rows_per_block)).cast("int").alias("_s")))

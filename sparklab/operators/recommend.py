@@ -43,16 +43,17 @@ def entity_stats(ratings: DataFrame, entity: str) -> DataFrame:
 
 
 def pair_statistics(ratings: DataFrame, entity: str, via: str,
-                    max_rows_per_block: int = 1000) -> DataFrame:
+                    max_rows_per_block: int = 1000, group_bound: int | None = None) -> DataFrame:
     """Sums over common raters for both orders of every co-rated pair.
 
     Pairs are built once per unordered pair (``a < b``) inside each ``via``
     group and aggregated right after the join; the per-entity counts and
     norms are joined onto the half table, and only then is each row
     mirrored into its two orders (no shuffle), so the joins see half the
-    rows.
+    rows.  ``group_bound`` is a known maximum of ratings per ``via`` value
+    (the per-user cap in item mode), which lets the pairing skip salting.
     """
-    pairs = pairs_within_key(ratings, via, entity, ["rating"], max_rows_per_block)
+    pairs = pairs_within_key(ratings, via, entity, ["rating"], max_rows_per_block, group_bound)
     ra, rb = F.col("rating_a"), F.col("rating_b")
     half = pairs.groupBy(F.col(f"{entity}_a").alias("a"), F.col(f"{entity}_b").alias("b")).agg(
         F.count(F.lit(1)).alias("n"),

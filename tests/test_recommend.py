@@ -93,3 +93,14 @@ def test_salted_pairs_match_plain_pairs(spark):
     got = sorted((r.k, r.m_a, r.m_b) for r in salted.collect())
     expected = sorted((k, a, b) for k, n in [(1, 60), (2, 5)] for a in range(n) for b in range(n) if a < b)
     assert got == expected
+
+
+def test_bounded_pairs_match_salted_pairs(spark):
+    from sparklab.operators.pairs import pairs_within_key
+    rows = [(k, i, float(i)) for k in range(3) for i in range(k * 5, k * 5 + 9)]
+    df = spark.createDataFrame(rows, "k long, m long, v double")
+    plain = sorted(tuple(r) for r in pairs_within_key(df, "k", "m", ["v"], group_bound=9)
+                   .select("k", "m_a", "m_b", "v_a", "v_b").collect())
+    salted = sorted(tuple(r) for r in pairs_within_key(df, "k", "m", ["v"], max_rows_per_block=2)
+                    .select("k", "m_a", "m_b", "v_a", "v_b").collect())
+    assert plain == salted and len(plain) == 3 * 36
