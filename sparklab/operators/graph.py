@@ -101,7 +101,9 @@ class _Rounds:
         if self.previous:
             _remove_own_folder(self.spark, self.previous)
         self.previous = path
-        written = self.spark.read.parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        if not measures:
+            return written, {}
         metrics = written.agg(*[m.alias(k) for k, m in measures.items()]).collect()[0].asDict()
         return written, metrics
 
@@ -194,38 +196,47 @@ def _stable_rate(norms: list[float], rounds_per_job: int, agree: float = 0.02) -
 
 
 def connected_components(vertex_ids: DataFrame, edges: DataFrame, id_col: str = "id",
-                         src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest id of its weakly connected
     component.
 
-    Each round takes the minimum label over neighbours (a partial min per
-    vertex) and then jumps pointers (a vertex adopts its label's label),
-    which shortens long chains geometrically.  Labels only decrease and stay
-    inside the component, so the loop stops when no label changes."""
-    spark = edges.sparkSession
-    links = (edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
-             .unionByName(edges.select(F.col(dst).alias("_a"), F.col(src).alias("_b")))
-             .where(F.col("_a") != F.col("_b")).distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    rounds = _Rounds(spark, "components")
-    labels = vertex_ids.select(id_col, F.col(id_col).alias("label"))
-    try:
-        for i in range(1, max_iter + 1):
-            nbr = (links.join(labels.select(F.col(id_col).alias("_b"), F.col("label").alias("_l")), "_b")
-                   .groupBy(F.col("_a").alias(id_col)).agg(F.min("_l").alias("_m")))
-            hooked = (labels.join(nbr, id_col, "left")
-                      .select(id_col, F.least("label", F.coalesce("_m", "label")).alias("label"),
-                              F.col("label").alias("_old")))
-            parents = hooked.select(F.col(id_col).alias("_p"), F.col("label").alias("_pl"))
-            jumped = (hooked.join(parents, hooked["label"] == parents["_p"], "left")
-                      .select(id_col, F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"))
-            jumped, m = rounds.write(jumped, i, changed=F.count_if(F.col("label") != F.col("_old")))
-            labels = jumped.select(id_col, "label")
-            if m["changed"] == 0:
-                return labels
-        raise NoConvergence(f"components did not settle in {max_iter} rounds")
-    finally:
-        links.unpersist()
+    The alternating star contraction of Kiveris et al. (2014): links are kept
+    as child -> smaller parent.  Each round first moves every link to its
+    parent's smallest parent, then ties all parents of a child to the
+    smallest one, which joins component roots to each other, so a chain of n
+    vertices settles in about log n rounds.  The loop ends when a round
+    leaves the links unchanged; then they are one star per component."""
+    links = (edges.select(F.greatest(src, dst).alias("_c"), F.least(src, dst).alias("_p"))
+             .where(F.col("_c") != F.col("_p")).distinct())
+    stars = component_stars(links, "_c", "_p")
+    return vertex_ids.join(stars.withColumnRenamed("_c", id_col), id_col, "left").select(
+        id_col, F.coalesce("_p", id_col).alias("label"))
+
+
+def component_stars(links: DataFrame, child: str, parent: str) -> DataFrame:
+    """The contracted form of ``links`` (each child above its parent): one
+    row ``(child, smallest id of its component)`` for every vertex that is
+    not itself the smallest.  Two small tables are written per round; the
+    per-child minimum is read back from its own table, so Spark can split a
+    hub's links over several tasks."""
+    spark = links.sparkSession
+    rounds, mins = _Rounds(spark, "components"), _Rounds(spark, "component-parents")
+    state = {"n": F.count(F.lit(1)), "mark": F.bit_xor(F.xxhash64("_c", "_p"))}
+    links, before = rounds.write(links.select(F.col(child).alias("_c"), F.col(parent).alias("_p")), 0, **state)
+    number = 0
+    while before["n"]:
+        number += 1
+        lowest, _ = mins.write(links.groupBy(F.col("_c").alias("_p")).agg(F.min("_p").alias("_g")), number)
+        raised = links.join(lowest, "_p", "left").select("_c", F.coalesce("_g", "_p").alias("_p"))
+        roots = raised.groupBy("_c").agg(F.min("_p").alias("_m"))
+        tied = (raised.join(roots, "_c").where(F.col("_p") != F.col("_m"))
+                .select(F.col("_p").alias("_c"), F.col("_m").alias("_p")))
+        links, after = rounds.write(roots.select("_c", F.col("_m").alias("_p")).unionByName(tied).distinct(),
+                                    number, **state)
+        if after == before:
+            break
+        before = after
+    return links.select(F.col("_c").alias(child), F.col("_p").alias(parent))
 
 
 def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col: str = "id",
