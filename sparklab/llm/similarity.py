@@ -5,12 +5,14 @@ by its minwise shingle under that level's hash; a node with few documents is
 compared exhaustively, a larger one branches again.  Two documents of
 similarity s share the first d nodes of a tree with probability s^d, so
 ``trees`` independent trees miss a pair with (1 - s^d)^trees: below 0.001 at
-s = 0.85, d = 5 and 12 trees.  Links are confirmed on the full sets.
+s = 0.85, d = 5 and 12 trees.
 
-Documents with the same set form one class and take part once.  Large groups
-of near copies, which no branching can split, are first compared with three
-members of their node; what that does not join to one component is compared
-in full, by Spark joins, so no group of documents lies in one task."""
+Nodes are compared by small sketches, which gather documents into clusters of
+possible copies; within a cluster every pair is decided on the full sets, in
+blocks of bounded size that go to different tasks.  Documents with the same
+set form one class and take part once.  Large nodes that no branching splits
+hold near copies of one text: their members are matched with three of them,
+and whoever matches none goes on with three others."""
 
 from __future__ import annotations
 
@@ -27,6 +29,8 @@ from ..session import work_dir
 from .tokens import WordHasher, mix, shingles
 
 TREES, LEVELS, LEAF = 12, 5, 8
+#: Documents, and shingles, of a cluster that one block holds.
+BLOCK, BLOCK_ITEMS = 512, 2_000_000
 _SEEDS = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 _SLICE = 4096
 
@@ -82,8 +86,52 @@ def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            sets = [shingles(words, size).view(np.int64) for words in hasher.texts(batch.column(1))]
-            yield pa.record_batch([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["_rep", "_set"])
+            sets = [shingles(words, size).view(np.int64) for words in hasher.texts(batch.column(2))]
+            yield pa.record_batch([*batch.columns[:2], pa.array(sets, pa.list_(pa.int64())), *batch.columns[3:]],
+                                  names=["_rep", "_cluster", "_set", "_blocks"])
+    return run
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all pairwise intersections, by products of 0/1 matrices over
+    the items that occur in several sets."""
+    items, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = np.bincount(place, minlength=len(items)) > 1
+    column = np.cumsum(common) - 1
+    keep = common[place]
+    owner, column = owner[keep], column[place[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for low in range(0, int(common.sum()), _SLICE):
+        i, j = np.searchsorted(column, [low, low + _SLICE])
+        part = np.zeros((len(sets), _SLICE), dtype=np.float32)
+        part[owner[i:j], column[i:j] - low] = 1
+        total += part @ part.T
+    return total
+
+
+def _linked(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The links within two blocks of a cluster, thinned to one tree for
+        each group that they connect."""
+        ids = table.column("_rep").to_numpy()
+        sets = [np.asarray(x.values) for x in table.column("_set").combine_chunks()]
+        sizes = np.array([len(s) for s in sets])
+        common = _overlaps(sets)
+        near = common * 100 >= (sizes[:, None] + sizes - common) * percent
+        below, above, left = [], [], np.ones(len(ids), dtype=bool)
+        for i in np.argsort(ids, kind="stable"):
+            if left[i]:
+                left[i] = False
+                edge = np.array([i])
+                while len(edge):
+                    edge = np.flatnonzero(near[edge].any(axis=0) & left)
+                    left[edge] = False
+                    below += [ids[i]] * len(edge)
+                    above += ids[edge].tolist()
+        return pa.table({"_a": pa.array(above, pa.int64()), "_b": pa.array(below, pa.int64())})
     return run
 
 
@@ -124,7 +172,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     classes = written(signed.where("_n > 0").groupBy(*mark).agg(F.min("_doc").alias("_rep")), "classes")
     reps = written(signed.where("_n > 0").join(classes, mark).where(F.col("_doc") == F.col("_rep"))
                    .dropDuplicates(["_rep", "_f1"])
-                   .select("_rep", "_low", F.struct(*[F.col(f"_s{i}").alias(f"s{i}") for i in range(4)]).alias("_k")),
+                   .select("_rep", "_n", "_low", F.struct(*[F.col(f"_s{i}").alias(f"s{i}") for i in range(4)]).alias("_k")),
                    "representatives")
 
     # Walk down: a level keeps the rows whose node is shared; large nodes go on.
@@ -133,39 +181,44 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     leaves = []
     for level in range(LEVELS):
         node = f"_p{level}"
-        shared = front.groupBy(node).agg(
-            F.count(F.lit(1)).alias("_members"),
-            *[F.min(F.struct(F.xxhash64("_rep", F.lit(i)).alias("h"), F.col("_rep").alias("id"))).alias(f"_v{i}")
-              for i in range(3)]).where("_members > 1")
-        met = written(front.join(shared, node).select(
-            "_rep", F.col(node).alias("_node"), "_members",
-            F.array("_v0.id", "_v1.id", "_v2.id").alias("_pivots"),
-            *[f"_p{i}" for i in range(level + 1, LEVELS)]), f"level-{level}")
-        last = level == LEVELS - 1
-        leaves.append((met if last else met.where(F.col("_members") <= LEAF)).select("_rep", "_node", "_pivots"))
-        front = met.where(F.col("_members") > LEAF).drop("_node", "_members", "_pivots")
+        shared = front.groupBy(node).agg(F.count(F.lit(1)).alias("_members")).where("_members > 1")
+        met = written(front.join(shared, node).withColumnRenamed(node, "_node"), f"level-{level}")
+        leaves.append(met.where(F.col("_members") <= LEAF).select("_node", "_rep"))
+        front = met.where(F.col("_members") > LEAF).drop("_node", "_members")
+        large = met.where(F.col("_members") > LEAF).select("_node", "_rep")
     members = reduce(DataFrame.unionByName, leaves)
-
-    ids = ["_a", "_b"]
-    first = written(_alike(
-        members.select("_rep", F.explode("_pivots").alias("_other")).where(F.col("_rep") != F.col("_other"))
-        .select(F.greatest("_rep", "_other").alias("_a"), F.least("_rep", "_other").alias("_b")).distinct(),
-        reps, percent), "pairs-0")
-    links = _confirmed(first, texts, shingle_words, percent, written, 0)
-    stars = component_stars(links, *ids)
-
-    # Nodes that still hold several components: all pairs between those.
-    labelled = written(members.select("_rep", "_node").join(stars.toDF("_rep", "_label"), "_rep", "left")
-                       .select("_node", "_rep", F.coalesce("_label", "_rep").alias("_label")), "labelled")
-    open_nodes = labelled.groupBy("_node").agg(F.min("_label").alias("_x"), F.max("_label").alias("_y")).where("_x < _y")
-    rest = written(labelled.join(open_nodes.select("_node"), "_node"), "open")
-    other = rest.select("_node", F.col("_rep").alias("_b"), F.col("_label").alias("_other"))
-    second = written(_alike(
-        rest.join(other, "_node").where((F.col("_rep") > F.col("_b")) & (F.col("_label") != F.col("_other")))
-        .select(F.col("_rep").alias("_a"), "_b").distinct().join(first.select(*ids), ids, "left_anti"),
-        reps, percent), "pairs-1")
-    more = _confirmed(second, texts, shingle_words, percent, written, 1)
-    joined = component_stars(stars.toDF(*ids).unionByName(more).distinct(), *ids)
+    alike = [written(_alike(
+        members.join(members.toDF("_node", "_b"), "_node").where(F.col("_rep") > F.col("_b"))
+        .select(F.col("_rep").alias("_a"), "_b").distinct(), reps, percent), "alike")]
+    while large.take(1):
+        number = len(alike)
+        pivots = large.groupBy("_node").agg(*[
+            F.min_by("_rep", F.xxhash64("_rep", F.lit(3 * number + i))).alias(f"_v{i}") for i in range(3)])
+        offered = written(large.join(pivots, "_node").select(
+            "_node", "_rep", F.explode(F.array_distinct(F.array("_v0", "_v1", "_v2"))).alias("_pivot")), f"offered-{number}")
+        ordered = [F.greatest("_rep", "_pivot").alias("_a"), F.least("_rep", "_pivot").alias("_b")]
+        found = written(_alike(offered.where("_rep != _pivot").select(*ordered).distinct(), reps, percent),
+                        f"alike-{number}")
+        matched = (offered.select("_node", "_rep", *ordered).join(found, ["_a", "_b"]).select("_node", "_rep")
+                   .unionByName(offered.where("_rep = _pivot").select("_node", "_rep")))
+        large = written(large.join(matched, ["_node", "_rep"], "left_anti"), f"rest-{number}")
+        alike.append(found)
+
+    # Decide every pair of a cluster on the full sets, block against block.
+    stars = component_stars(reduce(DataFrame.unionByName, alike).distinct(), "_a", "_b").toDF("_rep", "_cluster")
+    clusters = stars.unionByName(stars.select(F.col("_cluster").alias("_rep"), "_cluster").distinct())
+    clusters = written(clusters.join(reps.select("_rep", "_n"), "_rep"), "clusters")
+    shape = clusters.groupBy("_cluster").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("_n") / BLOCK_ITEMS)).cast("int").alias("_blocks"))
+    wanted = clusters.join(shape, "_cluster").select(F.col("_rep").alias("_doc"), "_cluster", "_blocks")
+    own, other = F.pmod(F.xxhash64("_rep"), F.col("_blocks")).cast("int"), F.col("_other")
+    sets = (texts.join(wanted.hint("merge"), "_doc").select("_doc", "_cluster", "_text", "_blocks")
+            .mapInArrow(_full_sets(shingle_words), "_rep bigint, _cluster bigint, _set array<bigint>, _blocks int")
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .select("_cluster", F.least(own, other).alias("_i"), F.greatest(own, other).alias("_j"), "_rep", "_set"))
+    links = written(sets.groupBy("_cluster", "_i", "_j").applyInArrow(_linked(percent), "_a bigint, _b bigint")
+                    .where("_a != _b").distinct(), "links")
+    joined = component_stars(links, "_a", "_b")
 
     labels = classes.join(joined.toDF("_rep", "_least"), "_rep", "left").select(
         *mark, F.coalesce("_least", "_rep").alias("component_id"))
@@ -183,15 +236,3 @@ def _alike(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
     k = reps.select("_rep", "_k")
     return (pairs.join(k.toDF("_a", "_ka"), "_a").join(k.toDF("_b", "_kb"), "_b")
             .where(_differing("_ka", "_kb") <= most).select("_a", "_b"))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, written, number: int) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_doc")).distinct()
-    sets = written(texts.join(wanted.hint("merge"), "_doc", "left_semi").mapInArrow(
-        _full_sets(size), "_rep bigint, _set array<bigint>"), f"sets-{number}")
-    common = F.size(F.array_intersect("_x", "_y"))
-    return written(
-        pairs.join(sets.toDF("_a", "_x"), "_a").join(sets.toDF("_b", "_y"), "_b")
-        .where(common * 100 >= (F.size("_x") + F.size("_y") - common) * percent)
-        .select("_a", "_b").distinct(), f"links-{number}")
