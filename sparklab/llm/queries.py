@@ -8,10 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..session import table_path, work_dir
 from . import language
 from .mixing import Mix
 from .packing import pack_texts
+from .personal import learn_spans, propose, span_list
+from .rules import learn_rules, text_statistics
 from .similarity import near_duplicates
 
 
@@ -49,3 +51,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(documents.where(~F.coalesce(held_out, F.lit(True))))
     return language.identify(documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"),
                              model).drop("text")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows from a table in the shared folder, computed once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind meet its
+    exact rule, a checksum of where, and all spans."""
+    proposed = _written(propose(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "proposed")
+    found = proposed.select("doc_id", learn_spans(proposed).spans().alias("_found"))
+    found = found.withColumn("_base", F.expr("filter(_found, x -> x.valid)"))
+    counts = [F.expr(f"cast(size(filter(_base, x -> x.kind = '{k}')) as bigint)").alias(f"n_{k}")
+              for k in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(span_list("_base"), 256).alias("base_sha256"),
+                        span_list("_found").alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept: it has ten
+    words, repeats no more than a fifth of them in runs, and meets no rule
+    learned from the quality labels."""
+    stats = _written(text_statistics(_table(spark, data_dir, "documents")), "statistics")
+    labels = _table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    rules = learn_rules(stats.join(labels, "doc_id"))
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & rules.kept()).alias("kept"))
