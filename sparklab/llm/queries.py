@@ -15,6 +15,7 @@ from .packing import pack_texts
 from .personal import learn_spans, propose, span_list
 from .rules import learn_rules, text_statistics
 from .similarity import near_duplicates
+from .vectors import near_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
     return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & rules.kept()).alias("kept"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return near_vectors(_table(spark, data_dir, "embeddings"))
