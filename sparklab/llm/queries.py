@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ..session import table_path, work_dir
 from . import language
+from .archives import capture_index, write_archives
+from .licences import scan_licences
 from .mixing import Mix
 from .packing import pack_texts
 from .personal import learn_spans, propose, span_list
@@ -88,3 +90,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licences(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC records, and the capture index read from the
+    archives."""
+    path = work_dir(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), path)
+    return capture_index(spark, path)
