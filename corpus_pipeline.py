@@ -1,16 +1,83 @@
 """From raw documents to packed training sequences, in stages that each read
-what the one before has written."""
+what the one before has written.
+
+    from corpus_pipeline import run
+    sequences = run(spark, "/data/tables")      # needs TOKENIZER_DIR
+"""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparklab.llm import language
+from sparklab.llm import language, personal
 from sparklab.llm.mixing import Mix
 from sparklab.llm.packing import pack_texts
 from sparklab.llm.similarity import near_duplicates
 from sparklab.session import table_path, work_dir
+
+
+def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Set ``lang`` to the language found in the text.  Texts that are null or
+    have no letter go.  Without any labelled text, all stay as they are."""
+    model = language.train(docs)
+    if model is None:
+        return docs
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group that shares 80% of
+    its five-word shingles, and one of rows with the same id and text.
+    Documents without an id stay."""
+    kept = near_duplicates(docs).where("kept").select("doc_id", F.lit(True).alias("_kept")).distinct()
+    same = Window.partitionBy("doc_id", "_mark").orderBy("_mark")
+    rows = (docs.join(kept, "doc_id", "left").where("_kept or doc_id is null").withColumn("_mark", F.xxhash64("text"))
+            .withColumn("_copy", F.row_number().over(same)))
+    return rows.where("_copy = 1 or doc_id is null").select(*docs.columns)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind, such as ``[EMAIL]``."""
+    path = work_dir(spark, "proposed")
+    rows = personal.propose(docs)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    rows = rows.withColumn("_found", personal.learn_spans(rows).spans())
+    rows = rows.withColumn("text", F.when(F.size("_found") > 0, personal.redact("text", "_found")).otherwise(F.col("text")))
+    return rows.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """As many words as there are, with the sources weighted 3, 1, 2, 3, ...;
+    none is read more than twice.  A document read twice is two rows."""
+    mix = Mix(docs, weights=(3, 1, 2), amount=1.0, epochs=2, carry=tuple(docs.columns))
+    return mix.documents().select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of all documents in sequences of 1,024; a row per piece."""
+    return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("identify languages", identify_languages),
+    ("drop near duplicates", drop_near_duplicates),
+    ("redact personal data", redact_personal_data),
+    ("mix sources", mix_sources),
+    ("pack sequences", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the table ``documents``."""
+    docs, path = spark.read.parquet(table_path(data_dir, "documents")), work_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, docs, data_dir)
+        docs.write.parquet(f"{path}/{number}")
+        docs = spark.read.schema(docs.schema).parquet(f"{path}/{number}")
+    return docs

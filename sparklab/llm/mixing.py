@@ -152,3 +152,13 @@ class Mix:
         used = self.blocks.groupBy("_s", "_at").agg(F.sum("n_words").alias("_taken"))
         return (self.layout.join(used, ["_s", "_at"], "left")
                 .withColumn("taken", F.when(F.col("size") > 0, F.coalesce("_taken", F.lit(0))).otherwise(0).cast("bigint")))
+
+    def documents(self) -> DataFrame:
+        """The carried columns of every document that the mix reads, a row for
+        each time, in the order of the slots that they begin in.  A document
+        in which its source's target ends is taken whole."""
+        rows = self.read().withColumn("_block", F.floor(F.col("_start") / self.block))
+        if self.schedule is not None:
+            rows = rows.join(self.schedule, ["_s", "_block"], "left")
+            rows = rows.sortWithinPartitions(F.coalesce("slot", F.lit(self.slots)), "_start")
+        return rows
