@@ -10,9 +10,8 @@ s = 0.85, d = 5 and 12 trees.
 Nodes are compared by small sketches, which gather documents into clusters of
 possible copies; within a cluster every pair is decided on the full sets, in
 blocks of bounded size that go to different tasks.  Documents with the same
-set form one class and take part once.  Large nodes that no branching splits
-hold near copies of one text: their members are matched with three of them,
-and whoever matches none goes on with three others."""
+set form one class and take part once.  Nodes that stay large after the last
+level are compared exhaustively too, in pairs of blocks."""
 
 from __future__ import annotations
 
@@ -112,26 +111,44 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _trees(ids: np.ndarray, near: np.ndarray) -> pa.Table:
+    """The links of a matrix, thinned to one star for each group that they
+    connect."""
+    below, above, left = [], [], np.ones(len(ids), dtype=bool)
+    for i in np.argsort(ids, kind="stable"):
+        if left[i]:
+            left[i] = False
+            edge = np.array([i])
+            while len(edge):
+                edge = np.flatnonzero(near[edge].any(axis=0) & left)
+                left[edge] = False
+                below += [ids[i]] * len(edge)
+                above += ids[edge].tolist()
+    return pa.table({"_a": pa.array(above, pa.int64()), "_b": pa.array(below, pa.int64())})
+
+
 def _linked(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        """The links within two blocks of a cluster, thinned to one tree for
-        each group that they connect."""
-        ids = table.column("_rep").to_numpy()
+        """The links within two blocks of a cluster."""
         sets = [np.asarray(x.values) for x in table.column("_set").combine_chunks()]
         sizes = np.array([len(s) for s in sets])
         common = _overlaps(sets)
-        near = common * 100 >= (sizes[:, None] + sizes - common) * percent
-        below, above, left = [], [], np.ones(len(ids), dtype=bool)
-        for i in np.argsort(ids, kind="stable"):
-            if left[i]:
-                left[i] = False
-                edge = np.array([i])
-                while len(edge):
-                    edge = np.flatnonzero(near[edge].any(axis=0) & left)
-                    left[edge] = False
-                    below += [ids[i]] * len(edge)
-                    above += ids[edge].tolist()
-        return pa.table({"_a": pa.array(above, pa.int64()), "_b": pa.array(below, pa.int64())})
+        return _trees(table.column("_rep").to_numpy(), common * 100 >= (sizes[:, None] + sizes - common) * percent)
+    return run
+
+
+def _sketched(most: float):
+    def run(table: pa.Table) -> pa.Table:
+        """Documents in two blocks of a node whose sketches are alike."""
+        total = np.zeros((len(table), len(table)), dtype=np.uint8)
+        for name in ("s0", "s1", "s2", "s3"):
+            word = table.column(name).to_numpy().view(np.uint64)
+            x = word[:, None] ^ word
+            x |= x >> np.uint64(1)
+            x |= x >> np.uint64(2)
+            x &= np.uint64(0x111111111111111)
+            total += np.bitwise_count(x)
+        return _trees(table.column("_rep").to_numpy(), total <= most)
     return run
 
 
@@ -190,19 +207,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     alike = [written(_alike(
         members.join(members.toDF("_node", "_b"), "_node").where(F.col("_rep") > F.col("_b"))
         .select(F.col("_rep").alias("_a"), "_b").distinct(), reps, percent), "alike")]
-    while large.take(1):
-        number = len(alike)
-        pivots = large.groupBy("_node").agg(*[
-            F.min_by("_rep", F.xxhash64("_rep", F.lit(3 * number + i))).alias(f"_v{i}") for i in range(3)])
-        offered = written(large.join(pivots, "_node").select(
-            "_node", "_rep", F.explode(F.array_distinct(F.array("_v0", "_v1", "_v2"))).alias("_pivot")), f"offered-{number}")
-        ordered = [F.greatest("_rep", "_pivot").alias("_a"), F.least("_rep", "_pivot").alias("_b")]
-        found = written(_alike(offered.where("_rep != _pivot").select(*ordered).distinct(), reps, percent),
-                        f"alike-{number}")
-        matched = (offered.select("_node", "_rep", *ordered).join(found, ["_a", "_b"]).select("_node", "_rep")
-                   .unionByName(offered.where("_rep = _pivot").select("_node", "_rep")))
-        large = written(large.join(matched, ["_node", "_rep"], "left_anti"), f"rest-{number}")
-        alike.append(found)
+    large = large.join(large.groupBy("_node").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks")), "_node")
+    alike.append(written(
+        _in_blocks(large.join(reps.select("_rep", "_k.*"), "_rep")).groupBy("_node", "_i", "_j")
+        .applyInArrow(_sketched(_most_differing(percent)), "_a bigint, _b bigint").distinct(), "alike-large"))
 
     # Decide every pair of a cluster on the full sets, block against block.
     stars = component_stars(reduce(DataFrame.unionByName, alike).distinct(), "_a", "_b").toDF("_rep", "_cluster")
@@ -211,11 +219,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shape = clusters.groupBy("_cluster").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("_n") / BLOCK_ITEMS)).cast("int").alias("_blocks"))
     wanted = clusters.join(shape, "_cluster").select(F.col("_rep").alias("_doc"), "_cluster", "_blocks")
-    own, other = F.pmod(F.xxhash64("_rep"), F.col("_blocks")).cast("int"), F.col("_other")
-    sets = (texts.join(wanted.hint("merge"), "_doc").select("_doc", "_cluster", "_text", "_blocks")
-            .mapInArrow(_full_sets(shingle_words), "_rep bigint, _cluster bigint, _set array<bigint>, _blocks int")
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-            .select("_cluster", F.least(own, other).alias("_i"), F.greatest(own, other).alias("_j"), "_rep", "_set"))
+    sets = _in_blocks(texts.join(wanted.hint("merge"), "_doc").select("_doc", "_cluster", "_text", "_blocks").mapInArrow(
+        _full_sets(shingle_words), "_rep bigint, _cluster bigint, _set array<bigint>, _blocks int"))
     links = written(sets.groupBy("_cluster", "_i", "_j").applyInArrow(_linked(percent), "_a bigint, _b bigint")
                     .where("_a != _b").distinct(), "links")
     joined = component_stars(links, "_a", "_b")
@@ -228,11 +233,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     (F.col("component_id") == F.col("_doc")).alias("kept")))
 
 
-def _alike(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches don't rule out the wanted similarity: the count of
-    differing digests is within five standard deviations of what it implies."""
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of a group into its ``_blocks`` and give each one to
+    every pair ``_i``, ``_j`` of blocks that has its own."""
+    own, other = F.pmod(F.xxhash64("_rep"), F.col("_blocks")).cast("int"), F.col("_other")
+    return (members.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .withColumn("_i", F.least(own, other)).withColumn("_j", F.greatest(own, other)).drop("_blocks", "_other"))
+
+
+def _most_differing(percent: int) -> float:
+    """Digests that may differ at the wanted similarity: five standard
+    deviations more than it implies."""
     p = (1 - percent / 100) * 15 / 16
-    most = 60 * p + 5 * (60 * p * (1 - p)) ** 0.5 + 1
+    return 60 * p + 5 * (60 * p * (1 - p)) ** 0.5 + 1
+
+
+def _alike(pairs: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches don't rule out the wanted similarity."""
     k = reps.select("_rep", "_k")
     return (pairs.join(k.toDF("_a", "_ka"), "_a").join(k.toDF("_b", "_kb"), "_b")
-            .where(_differing("_ka", "_kb") <= most).select("_a", "_b"))
+            .where(_differing("_ka", "_kb") <= _most_differing(percent)).select("_a", "_b"))
