@@ -6,6 +6,7 @@ test convergence with one aggregate per round."""
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark import StorageLevel
@@ -15,10 +16,6 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 
-class NoConvergence(RuntimeError):
-    """An iteration hit its round limit before its stopping rule held."""
-
-
 def build_vertices(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
                    src: str = "src", dst: str = "dst",
                    attrs: tuple[str, ...] = ()) -> DataFrame:
@@ -116,7 +113,7 @@ def _remove_own_folder(spark, path: str) -> None:
 
 
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset: float = 0.15,
-             max_iter: int = 500, id_col: str = "id", src: str = "src", dst: str = "dst",
+             id_col: str = "id", src: str = "src", dst: str = "dst",
              rounds_per_job: int = 5, broadcast_vertices: int = 2_000_000,
              extrapolate: bool = True) -> DataFrame:
     """Unnormalised PageRank ``r(v) = reset + (1 - reset) * sum r(u)/outdeg(u)``
@@ -160,9 +157,9 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset:
                 .select(id_col, (F.lit(reset) + F.lit(1 - reset) * F.col("_s")).alias("rank"), "_old"))
     try:
         done, norms, last_jump = 0, [], -10
-        while done < max_iter:
+        while True:
             new = ranks
-            for _ in range(min(rounds_per_job, max_iter - done)):
+            for _ in range(rounds_per_job):
                 new = step(new.select(id_col, "rank"))
                 done += 1
             delta = F.col("rank") - F.col("_old")
@@ -178,7 +175,6 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.001, reset:
                 ranks = new.select(id_col, (F.col("rank") + (F.col("rank") - F.col("_old")) * (rate / (1 - rate)))
                                    .alias("rank"))
                 last_jump = len(norms)
-        raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_iter} rounds")
     finally:
         graph.unpersist()
 
@@ -240,8 +236,7 @@ def component_stars(links: DataFrame, child: str, parent: str) -> DataFrame:
 
 
 def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col: str = "id",
-                   src: str = "src", dst: str = "dst", weight: str = "weight",
-                   max_iter: int = 10000) -> DataFrame:
+                   src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
     """Directed weighted distances from ``source`` (+inf when unreachable).
 
     A frontier version of Bellman-Ford: each round relaxes only the edges
@@ -261,7 +256,7 @@ def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col:
     state = vertex_ids.where(F.col(id_col) == F.lit(source)).select(
         F.col(id_col).alias("_u"), F.lit(0.0).alias("d"), F.lit(True).alias("_fresh"))
     try:
-        for i in range(1, max_iter + 1):
+        for i in itertools.count(1):
             cand = (state.where("_fresh").join(lightest, "_u")
                     .groupBy(F.col("_v").alias("_u")).agg(F.min(F.col("d") + F.col("_w")).alias("_c")))
             better = F.col("_c").isNotNull() & (F.col("d").isNull() | (F.col("_c") < F.col("d")))
@@ -271,8 +266,6 @@ def shortest_paths(vertex_ids: DataFrame, edges: DataFrame, source: int, id_col:
                     better.alias("_fresh")), i, fresh=F.count_if(F.col("_fresh")))
             if m["fresh"] == 0:
                 break
-        else:
-            raise NoConvergence(f"distances did not settle in {max_iter} rounds")
         out = vertex_ids.join(state.select(F.col("_u").alias(id_col), "d"), id_col, "left")
         return out.select(id_col, F.coalesce("d", F.lit(float("inf"))).alias("distance"))
     finally:

@@ -45,13 +45,14 @@ def column_stats(entries: DataFrame, n_rows: Column | int, n_cols: int) -> DataF
     matrix with ``n_rows`` rows (absent entries are zeros)."""
     n = n_rows if isinstance(n_rows, Column) else F.lit(n_rows)
     per = entries.groupBy(F.col("j").cast("int").alias("dim")).agg(
-        F.sum("value").alias("_s"), F.sum(F.col("value") * F.col("value")).alias("_q"),
+        F.count("value").cast("double").alias("_m"), F.avg("value").alias("_a"), F.var_pop("value").alias("_v"),
         F.count_if(F.col("value") != 0).alias("nonzeros"))
     dims = entries.sparkSession.range(n_cols).select(F.col("id").cast("int").alias("dim"))
-    full = dims.join(per, "dim", "left").fillna(0, ["_s", "_q", "nonzeros"])
-    mean = F.col("_s") / n
-    return full.select("dim", mean.alias("mean"),
-                       F.try_divide(F.col("_q") - n * mean * mean, F.when(n > 1, n - 1)).alias("variance"),
+    full = dims.join(per, "dim", "left").fillna(0, ["_m", "_a", "_v", "nonzeros"])
+    # Squared distances among the stored values, and of their mean to the zeros.
+    spread = F.col("_m") * F.col("_v") + F.col("_m") * (n - F.col("_m")) / n * F.col("_a") * F.col("_a")
+    return full.select("dim", (F.col("_m") * F.col("_a") / n).alias("mean"),
+                       F.try_divide(spread, F.when(n > 1, n - 1)).alias("variance"),
                        F.col("nonzeros").cast("bigint"))
 
 

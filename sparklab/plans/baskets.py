@@ -46,19 +46,11 @@ def basket_association_rules(spark: SparkSession, data_dir: str, min_support: fl
 
 
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many baskets hold each unordered item pair.  Pairs are generated
-    inside each basket (quadratic only in one basket's size) and counted
-    with a map-side partial aggregation."""
-    empty = F.struct(F.array().cast("array<string>").alias("seen"),
-                     F.array().cast("array<struct<item_a:string,item_b:string>>").alias("pairs"))
-
-    def add(acc, item):
-        new_pairs = F.transform(acc["seen"], lambda a: F.struct(a.alias("item_a"), item.alias("item_b")))
-        return F.struct(F.concat(acc["seen"], F.array(item)).alias("seen"),
-                        F.concat(acc["pairs"], new_pairs).alias("pairs"))
-    sorted_items = F.array_sort(basket_items(F.col("items")))
-    pairs = F.aggregate(sorted_items, empty, add)["pairs"]
-    return (read_table(spark, data_dir, "basket_lines").select(F.inline(pairs))
+    """How many baskets hold each unordered item pair.  Each item meets those
+    after it in its basket as rows of their own, counted map-side first."""
+    items = read_table(spark, data_dir, "basket_lines").select(F.array_sort(basket_items(F.col("items"))).alias("_items"))
+    return (items.select("_items", F.posexplode("_items").alias("_at", "item_a"))
+            .select("item_a", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("item_b"))
             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")))
 
 

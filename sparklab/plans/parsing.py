@@ -5,8 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from ..functions.hashing import string_hash32
 from ..session import work_dir
@@ -73,7 +71,7 @@ def entry_host_buckets(spark: SparkSession, data_dir: str, buckets: int = 3) ->
     """Entity URLs bucketed by a 32-bit hash of their host, so one site's
     records land in one bucket."""
     accepted, _ = parsers.parse_entry_json(read_table(spark, data_dir, "entry_records"))
-    host = F.try_parse_url(F.col("url"), F.lit("HOST"))
+    host = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^:/?#\s|]*)", 1)
     with_host = accepted.select("record_id", host.alias("host")).where(
         F.col("host").isNotNull() & (F.col("host") != ""))
     return with_host.select("record_id", "host",
@@ -88,21 +86,16 @@ def passengers_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schema=passengers.schema)
 
 
-@pandas_udf(StringType())
-def passenger_title(names):
-    """The title in ``Surname, Title. Given``: text after the first ', ' up
-    to and including the next '.', trimmed; null when a mark is missing."""
-    after = names.str.partition(", ")
-    rest = after[2].where(after[1] != "")
-    upto = rest.str.partition(".")
-    title = (upto[0] + upto[1]).where(upto[1] != "")
-    return title.str.strip()
+#: The title in ``Surname, Title. Given``: from the first ', ' to the next '.'.
+PASSENGER_TITLE_FUNCTION = r"""
+CREATE OR REPLACE TEMPORARY FUNCTION passenger_title(name STRING) RETURNS STRING
+RETURN nullif(trim(regexp_extract(name, r'(?s)^.*?, ([^.]*[.])', 1)), '')"""
 
 
 def passenger_title_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the title function by name and count passengers per title
-    in SQL."""
-    spark.udf.register("passenger_title", passenger_title)
+    in SQL; the title is null when either mark is missing."""
+    spark.sql(PASSENGER_TITLE_FUNCTION)
     view = "passengers_for_titles"
     read_table(spark, data_dir, "passengers").createOrReplaceTempView(view)
     return spark.sql(

@@ -23,7 +23,7 @@ from ..functions.text import lower_words, space_words
 from ..operators.features import fold_of, seeded_split
 from ..operators.models import probability_of, save_and_reload
 from ..operators.ranking import ordered_index, top_k
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources.tables import read_table
 
 SEED = 42
@@ -44,10 +44,9 @@ def _tokenizer() -> RegexTokenizer:
                           toLowercase=True, minTokenLength=1)
 
 
-def _word2vec_partitions(df: DataFrame) -> int:
-    """Word2Vec trains one model copy per partition and averages them; use
-    the input's parallelism (bounded) instead of a single task."""
-    return max(1, min(df.rdd.getNumPartitions(), 64))
+#: Word2Vec trains one copy of the model per task and averages them, so this
+#: is a setting of the model, not of the cluster or of how files are laid out.
+WORD_MODEL_TASKS = 8
 
 
 def sms_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,7 @@ def sms_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _word_model(spark, data_dir, min_count):
     msgs = _messages(spark, data_dir).select("msg_id", space_words(F.col("message")).alias("words"))
     w2v = Word2Vec(vectorSize=100, minCount=min_count, seed=SEED, inputCol="words", outputCol="vector",
-                   numPartitions=_word2vec_partitions(msgs))
+                   numPartitions=WORD_MODEL_TASKS)
     return msgs, w2v.fit(msgs)
 
 
@@ -166,7 +165,9 @@ def sms_lda_topics(spark: SparkSession, data_dir: str, k: int = 3, terms: int =
     """EM LDA with ``k`` topics over term counts; each topic's top terms.
     The per-message topic mixtures are written to the shared folder."""
     msgs = _messages(spark, data_dir).select("msg_id", lower_words(F.col("message")).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts").fit(msgs)
+    checkpoint_root(spark)  # before training starts, so that it can cut its lineage
+    n_terms = msgs.select(F.explode("tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max(1, n_terms)).fit(msgs)
     corpus = cv.transform(msgs)
     model = LDA(k=k, optimizer="em", seed=SEED, featuresCol="counts").fit(corpus)
     (model.transform(corpus).select("msg_id", vector_to_array("topicDistribution").alias("mixture"))
@@ -188,7 +189,7 @@ def sms_spam_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         labels,
         Word2Vec(vectorSize=100, minCount=1, seed=SEED, inputCol="words", outputCol="features",
-                 numPartitions=_word2vec_partitions(train)),
+                 numPartitions=WORD_MODEL_TASKS),
         MultilayerPerceptronClassifier(layers=[100, 6, 5, 2], blockSize=512, seed=SEED,
                                        labelCol="label_index"),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)])

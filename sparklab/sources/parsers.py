@@ -70,7 +70,9 @@ def dense_from_sparse(size: int, indices: str = "indices", values: str = "values
     The sparse pairs are folded into a zero array; the lambdas touch only
     their own arguments, so the (interpreted) higher-order functions never
     re-evaluate the column expressions that produced the pairs."""
-    zeros = F.array_repeat(F.lit(0.0), size)
+    largest = F.array_max(F.col(indices))
+    zeros = F.when(F.coalesce(largest, F.lit(0)) < size, F.array_repeat(F.lit(0.0), size)).otherwise(
+        F.raise_error(F.concat(F.lit(f"a vector of {size} values has no place "), largest.cast("string"))))
     return F.aggregate(
         F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")), zeros,
         lambda acc, e: F.transform(acc, lambda x, pos: F.when(pos == e["i"], e["v"]).otherwise(x)))
@@ -95,11 +97,13 @@ def parse_lpsa_lines(df: DataFrame, id_col: str = "point_id", text_col: str = "l
 def parse_entry_json(df: DataFrame, id_col: str = "record_id", body_col: str = "body",
                      ddl: str = ENTRY_DDL) -> tuple[DataFrame, DataFrame]:
     """JSON objects to typed columns bound by name (a string map included);
-    bodies that are not a JSON object go to the rejected output."""
-    parsed = F.from_json(F.col(body_col), ddl + ", _corrupt string",
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    with_json = df.withColumn("_j", parsed)
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.trim(F.col(body_col)).startswith("{")
+    bodies that are not exactly one valid JSON object go to the rejected
+    output, as do objects that repeat a key.  A field of another type than
+    declared is null."""
+    # Between brackets a body is a list of one object, or it isn't an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    with_json = df.withColumn("_j", F.from_json(F.col(body_col), ddl)).withColumn("_v", listed)
+    ok = (F.size(F.col("_v").try_cast("array<variant>")) == 1) & F.schema_of_variant("_v").startswith("ARRAY<OBJECT<")
     accepted, rejected = split_accepted(with_json, ok)
     fields = [f.split()[0] for f in ddl.split(", ")]
     return (accepted.select(id_col, *[F.col(f"_j.{f}").alias(f) for f in fields]),

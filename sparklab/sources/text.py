@@ -26,29 +26,21 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return out
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str, schema: str | StructType) -> DataFrame:
-    """Separated text with trimmed, typed columns."""
-    return spark.read.csv(path, sep=sep, schema=schema, ignoreLeadingWhiteSpace=True,
-                          ignoreTrailingWhiteSpace=True)
-
-
-def read_named_fields(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """All-string nullable columns named from a list."""
-    ddl = ", ".join(f"`{n}` string" for n in names)
-    return spark.read.schema(ddl).csv(path, sep=sep)
+#: Every field is quoted, so blanks, line breaks and empty texts survive; a
+#: text that is itself the null mark reads as null.
+_CSV = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header line; fields holding the separator or quotes are
-    quoted, nulls are written as empty fields."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """CSV with a header line and quoted fields; nulls are written as ``\\N``."""
+    df.write.mode(mode).options(**_CSV, quoteAll=True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None,
-             header: bool = True) -> DataFrame:
-    """CSV with a header; with a schema the columns are typed and bound by
-    name, without one every column is a string."""
-    reader = spark.read.option("header", header).option("escape", '"')
+def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` writes; with a schema the columns are typed and
+    bound by name, without one every column is a string."""
+    reader = spark.read.options(**_CSV, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)

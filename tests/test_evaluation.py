@@ -2,24 +2,19 @@ import pytest
 
 from sparklab.operators import evaluation as ev
 
-LABELS = [1, 1, 1, 1, 1, 0, 0, 0, 0, 0]
-PREDS = [1, 0, 1, 1, 1, 1, 0, 0, 0, 1]
-SCORES = [.94, .8, .73, .6, .7, .3, .1, .2, .01, .92]
-
-
 def _df(spark, rows):
     return spark.createDataFrame(rows, "label double, prediction double, score double")
 
 
-def test_binary_rates_small_case(spark):
-    df = _df(spark, [(float(l), float(p), s) for l, p, s in zip(LABELS, PREDS, SCORES)])
+def test_rates_by_hand(spark):
+    # Three of four positives and two of three negatives are right; one of 12 pairs is ordered wrongly.
+    df = _df(spark, [(1.0, 1.0, .8), (1.0, 1.0, .75), (1.0, 1.0, .55), (1.0, 0.0, .35),
+                     (0.0, 1.0, .5), (0.0, 0.0, .3), (0.0, 0.0, .05)])
     r = ev.binary_rates(df).collect()[0]
-    assert (r.accuracy, r.tpr, r.fpr, r.tnr, r.fnr) == pytest.approx((0.7, 0.8, 0.4, 0.6, 0.2))
-    assert r.precision == pytest.approx(2 / 3)
+    assert (r.accuracy, r.tpr, r.fpr, r.tnr, r.fnr, r.precision) == pytest.approx((5 / 7, 3 / 4, 1 / 3, 2 / 3, 1 / 4, 3 / 4))
     m = ev.regression_metrics(df).collect()[0]
-    assert (m.mse, m.mae, m.rmse) == pytest.approx((0.3, 0.3, 0.547723), abs=1e-6)
-    roc = ev.roc_curve(ev.threshold_counts(df)).collect()
-    assert roc[0].auc == pytest.approx(0.84)
+    assert (m.mse, m.mae, m.rmse) == pytest.approx((2 / 7, 2 / 7, (2 / 7) ** 0.5))
+    assert ev.roc_curve(ev.threshold_counts(df)).collect()[0].auc == pytest.approx(11 / 12)
 
 
 def test_binary_rates_need_two_classes(spark):

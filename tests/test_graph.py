@@ -107,20 +107,21 @@ def test_pagerank_near_fixed_point(spark, request, which):
     top = plans.wiki_pagerank_top_titles(spark, data_dir).collect()
     assert len(top) == min(10, len(ids))
     assert [t.position for t in sorted(top, key=lambda t: t.position)] == list(range(1, len(top) + 1))
+    ranks = [t["rank"] for t in sorted(top, key=lambda t: t.position)]
+    assert ranks == sorted(ranks, reverse=True) and ranks[0] == pytest.approx(max(got.values()), rel=1e-6)
 
 
-def test_small_graph_cases(spark):
-    edges = spark.createDataFrame([(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1),
-                                   (5, 2, 2), (5, 3, 8), (5, 6, 3)], "src long, dst long, weight int")
-    verts = spark.createDataFrame([(i,) for i in range(1, 7)], "id long")
-    deg = g.degrees(edges)
-    total = g.degree_summary(deg).where("kind = 'total'").collect()[0]
-    assert (total.n, total.max, total.min) == (6, 4, 2)
-    assert total.mean == pytest.approx(2.666667, abs=1e-6)
-    assert total.stdev == pytest.approx(0.745356, abs=1e-6)
-    dist = {r.id: r.distance for r in g.shortest_paths(verts, edges, 5).collect()}
-    assert [dist[i] for i in range(1, 7)] == [5, 2, 8, 4, 0, 3]
-    v2 = spark.createDataFrame([(i,) for i in (1, 2, 3, 5, 7)], "id long")
-    e2 = spark.createDataFrame([(3, 7), (5, 3), (2, 5), (5, 7)], "src long, dst long")
-    comps = {r.id: r.label for r in g.connected_components(v2, e2).collect()}
-    assert comps == {1: 1, 2: 2, 3: 2, 5: 2, 7: 2}
+def test_degrees_and_paths_by_hand(spark):
+    edges = spark.createDataFrame([(10, 11, 4), (10, 12, 1), (12, 11, 2), (11, 13, 5), (12, 13, 9)], "src long, dst long, weight int")
+    verts = spark.createDataFrame([(i,) for i in range(10, 15)], "id long")
+    total = g.degree_summary(g.degrees(edges)).where("kind = 'total'").collect()[0]
+    assert (total.n, total.max, total.min, total.mean, total.stdev) == (4, 3, 2, 2.5, 0.5)
+    dist = {r.id: r.distance for r in g.shortest_paths(verts, edges, 10).collect()}
+    assert dist == {10: 0, 11: 3, 12: 1, 13: 8, 14: math.inf}
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = g.connected_components(spark.range(300), edges).collect()
+    assert {r.label for r in found} == {0} and len(found) == 300

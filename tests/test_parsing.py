@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from sparklab.plans import parsing
@@ -41,3 +43,41 @@ def test_entry_host_buckets(spark, small_dir):
     assert rows
     for r in rows:
         assert r.bucket == _java_hash(r.host) % 3
+
+
+def test_json_bodies_that_count(spark):
+    # Made-up bodies: only one whole, valid object each is a record.
+    good = {1: '{"name": "a", "info": {"k": "v"}}', 2: '\n {"name": "b"} ', 3: '{"name": "c", "info": "text"}',
+            4: '{"name": "d", "info": [1]}', 5: "{}"}
+    bad = {11: "{'name': 'x'}", 12: '{"name": "x"} trailing', 13: "NaN", 14: "[1]", 15: '{"name": "x"', 16: "", 17: None,
+           18: '{"name": "x"}, {"name": "y"}', 19: '"text"'}
+    from sparklab.sources.parsers import parse_entry_json
+    accepted, rejected = parse_entry_json(spark.createDataFrame([*good.items(), *bad.items()], "record_id long, body string"))
+    rows = {r.record_id: r for r in accepted.collect()}
+    assert {i: r.name for i, r in rows.items()} == {1: "a", 2: "b", 3: "c", 4: "d", 5: None}
+    assert rows[1].info == {"k": "v"} and rows[3].info is None
+    assert {r.record_id for r in rejected.collect()} == set(bad)
+
+
+def test_hosts_that_urls_have(spark, tmp_path):
+    urls = ["http://my_host.com/a", "https://bücher.example/ü", "http://a.example/x y", "http://b.example|c", "http://u:p@c.example:80",
+            "http://d.example", "mailto:x", "/path", None]
+    rows = [(i, json.dumps({"url": u})) for i, u in enumerate(urls)]
+    spark.createDataFrame(rows, "record_id long, body string").write.parquet(str(tmp_path / "entry_records.parquet"))
+    got = {r.record_id: r.host for r in parsing.entry_host_buckets(spark, str(tmp_path)).collect()}
+    assert got == dict(enumerate(["my_host.com", "bücher.example", "a.example", "b.example", "c.example", "d.example"]))
+
+
+def test_csv_keeps_texts_exactly(spark, tmp_path):
+    from sparklab.sources.text import read_csv, write_csv
+    rows = [(1, "  both ends  "), (2, "two\nlines"), (3, ""), (4, None), (5, 'a "quoted", one\\'), (6, "cr\r\nlf"), (7, "\t")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == rows
+
+
+def test_titles_need_both_marks(spark):
+    spark.sql(parsing.PASSENGER_TITLE_FUNCTION)
+    names = ["Doe, Dr. Jo", "no marks", "Doe, no dot", "A. B", "Doe,  the Hon. X, Y. Z", None, ""]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert [r.t for r in df.selectExpr("passenger_title(name) as t").collect()] == ["Dr.", None, None, None, "the Hon.", None, None]

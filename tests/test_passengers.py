@@ -1,3 +1,4 @@
+import math
 import os
 from collections import Counter, defaultdict
 
@@ -51,11 +52,12 @@ def test_chi_square_brute_force(spark, request, which):
         assert 0.0 <= got[feat].p_value <= 1.0
 
 
-def test_kernel_density_small_case(spark):
-    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 3, 3, 4, 4, 4, 5, 6, 7, 8]], "v double")
-    got = {r.x: r.density for r in stats.kernel_density(df, "v", 0.5, [float(x) for x in range(1, 9)]).collect()}
-    expected = [0.075556, 0.102551, 0.235510, 0.235510, 0.102574, 0.084577, 0.084510, 0.075511]
-    assert [got[float(x)] for x in range(1, 9)] == pytest.approx(expected, abs=1e-6)
+def test_kernel_density_by_formula(spark):
+    values, width = [2.5, 9.0, 9.5, 14.0], 1.5
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in stats.kernel_density(df, "v", width, [0.0, 9.0, 12.0]).collect():
+        want = sum(math.exp(-((r.x - v) / width) ** 2 / 2) for v in values) / (len(values) * width * math.sqrt(2 * math.pi))
+        assert r.density == pytest.approx(want, rel=1e-9)
 
 
 def test_features_rules(spark, small_dir):

@@ -150,3 +150,12 @@ def test_indexed_gbt_importances(spark, small_dir):
     plans.points_indexed_gbt(spark, small_dir).collect()
     imp = [r.importance for r in spark.table("points_gbt_importances").collect()]
     assert len(imp) == 20 and all(v >= 0 for v in imp) and sum(imp) == pytest.approx(1.0)
+
+
+def test_variance_of_large_close_values(spark):
+    from sparklab.operators.matrix import column_stats
+    values = [1e8, 1e8 + 1, 1e8, 1e8 + 1]
+    entries = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)] + [(0, 1, 3.0)], "i long, j int, value double")
+    got = {r.dim: r for r in column_stats(entries, 4, 3).collect()}
+    assert got[0].variance == pytest.approx(1 / 3) and got[0]["mean"] == 1e8 + 0.5
+    assert (got[1].variance, got[1]["mean"], got[2].variance) == pytest.approx((2.25, 0.75, 0.0))

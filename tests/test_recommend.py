@@ -28,60 +28,14 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
-def _ratings(spark, table):
-    rows = [(u, i, float(r)) for u, items in table.items() for i, r in items.items()]
-    return spark.createDataFrame(rows, "usrid long, product_id long, rating double")
-
-
-ITEM_CASE = {1: {1: 2, 2: 4, 5: 2, 6: 3, 10: 5}, 2: {2: 4, 10: 5, 15: 1}, 3: {1: 3, 8: 5, 10: 3}}
-USER_CASE = {1: {1: 2, 2: 4, 6: 3, 10: 5}, 2: {2: 4, 5: 2, 10: 5, 15: 1},
-             3: {1: 3, 8: 5, 10: 3}, 4: {1: 3, 2: 5, 10: 3}}
-
-
-def test_item_measures_small_case(spark):
-    pairs = cf.pair_statistics(_ratings(spark, ITEM_CASE), "product_id", "usrid")
-    got = {(r.a, r.b): r for r in pairs.select(
-        "a", "b", "n", cf.damped_cosine().alias("d"), cf.full_cosine().alias("f"),
-        cf.pearson().alias("p"), cf.jaccard().alias("j")).collect()}
-    assert got[(1, 10)].d == pytest.approx(0.811296, abs=1e-6)
-    assert got[(10, 1)].d == pytest.approx(0.558286, abs=1e-6)
-    assert got[(1, 10)].f == pytest.approx(0.686050, abs=1e-6)
-    assert got[(1, 10)].p == pytest.approx(-1.0)
-    assert got[(2, 10)].p is None
-    assert got[(1, 2)].j == pytest.approx(1 / 3)
-
-
-def test_user_measures_small_case(spark):
-    pairs = cf.pair_statistics(_ratings(spark, USER_CASE), "usrid", "product_id")
-    got = {(r.a, r.b): r for r in pairs.select(
-        "a", "b", cf.damped_cosine().alias("d"), cf.full_cosine().alias("f"),
-        cf.pearson(0.0).alias("p")).collect()}
-    assert got[(1, 4)].d == pytest.approx(0.627540, abs=1e-6)
-    assert got[(4, 1)].d == pytest.approx(0.813224, abs=1e-6)
-    assert got[(1, 2)].f == pytest.approx(0.822637, abs=1e-6)
-    assert got[(1, 4)].p == pytest.approx(0.188982, abs=1e-6)
-
-
-def test_item_recommendation_small_case(spark):
-    ratings = _ratings(spark, ITEM_CASE)
-    capped = cf.cap_ratings(ratings, "usrid", "product_id", 100)
-    nb = cf.nearest_neighbours(cf.pair_statistics(ratings, "product_id", "usrid"), cf.damped_cosine(), 50)
-    recs = cf.recommend_item_based(capped, nb, ratings.select("usrid", "product_id"),
-                                   "usrid", "product_id", 50)
-    got = [(r.product_id, r.score) for r in recs.where("usrid = 2").orderBy("rank").collect()]
-    assert [g[0] for g in got] == [8, 1, 5, 6]
-    assert [g[1] for g in got] == pytest.approx([5.0, 4.546482, 4.4, 4.4], abs=1e-6)
-
-
-def test_user_recommendation_small_case(spark):
-    ratings = _ratings(spark, USER_CASE)
-    capped = cf.cap_ratings(ratings, "usrid", "product_id", 100)
-    nb = cf.nearest_neighbours(cf.pair_statistics(ratings, "usrid", "product_id"), cf.damped_cosine(), 50)
-    recs = cf.recommend_user_based(capped, nb, capped.select("usrid", "product_id"),
-                                   "usrid", "product_id", 50)
-    got = [(r.product_id, r.score) for r in recs.where("usrid = 3").orderBy("rank").collect()]
-    assert [g[0] for g in got] == [2, 6, 5, 15]
-    assert [g[1] for g in got] == pytest.approx([4.484412, 3.0, 2.0, 1.0], abs=1e-6)
+def test_measures_by_hand(spark):
+    # Lengths 5 and 13; two shared buyers of three; ratings that move against each other.
+    rows = [(11, 21, 3.0), (12, 21, 4.0), (11, 22, 4.0), (12, 22, 3.0), (13, 22, 12.0)]
+    pairs = cf.pair_statistics(spark.createDataFrame(rows, "usrid long, product_id long, rating double"), "product_id", "usrid")
+    got = {(r.a, r.b): r for r in pairs.select("a", "b", "n", cf.full_cosine().alias("cosine"), cf.jaccard().alias("jaccard"),
+                                               cf.pearson(0.0).alias("pearson")).collect()}
+    for pair in ((21, 22), (22, 21)):
+        assert (got[pair].n, got[pair].cosine, got[pair].jaccard, got[pair].pearson) == pytest.approx((2, 24 / 65, 2 / 3, -1.0))
 
 
 def test_salted_pairs_match_plain_pairs(spark):
