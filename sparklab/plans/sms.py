@@ -113,6 +113,39 @@ def sms_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 1.0)
          - F.log(F.coalesce("_tot", F.lit(0)) + v * smoothing)).alias("log_prob"))
 
 
+def sms_naive_bayes_labels(spark: SparkSession, data_dir: str, test_share: float = 0.4) -> DataFrame:
+    """Naive Bayes learned on the other labelled messages gives the spam
+    probability and label of a test part, chosen by a hash of the id, and of
+    unlabelled messages; the test part's accuracy is on every row.
+
+    A message's log odds are those of the classes plus one weight per token,
+    so scoring is one join and one sum."""
+    msgs = _messages(spark, data_dir).select("msg_id", "label", lower_words(F.col("message")).alias("_tokens"))
+    drawn = F.conv(F.substring(F.md5(F.col("msg_id").cast("string")), 1, 8), 16, 10).cast("bigint") < test_share * 2 ** 32
+    known = F.coalesce(F.col("label").isin("ham", "spam"), F.lit(False))
+    train, rest = msgs.where(known & ~drawn), msgs.where(~known | drawn)
+    spam = F.count_if(F.col("label") == "spam")
+    words = train.select("label", F.explode("_tokens").alias("word")).groupBy("word").agg(
+        spam.alias("s"), F.count_if(F.col("label") == "ham").alias("h"))
+    n, total = train.agg(spam.alias("s"), F.count_if(F.col("label") == "ham").alias("h")), words.agg(
+        F.sum("s").alias("s"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("v"))
+    size = total.select(F.log(F.coalesce("s", F.lit(0)) + F.col("v")) - F.log(F.coalesce("h", F.lit(0)) + F.col("v"))).scalar()
+    weights = words.select("word", (F.log(F.col("s") + 1) - F.log(F.col("h") + 1) - size).alias("weight"))
+    sums = (rest.select("msg_id", F.explode("_tokens").alias("word")).join(weights, "word")
+            .groupBy("msg_id").agg(F.sum("weight").alias("_odds")))
+    prior = n.select(F.log(F.col("s") + 1) - F.log(F.col("h") + 1)).scalar()
+    odds = F.coalesce("_odds", F.lit(0.0)) + prior
+    scored = rest.select("msg_id", "label").join(sums, "msg_id", "left").select(
+        "msg_id", "label", (1 / (1 + F.exp(-odds))).alias("spam_probability"))
+    scored = scored.withColumn("predicted_label", F.when(F.col("spam_probability") > 0.5, "spam").otherwise("ham"))
+    path = work_dir(spark, "sms_bayes_labels")
+    scored.write.parquet(path)
+    scored = spark.read.schema(scored.schema).parquet(path)
+    right = scored.where(F.col("label").isin("ham", "spam")).select(
+        F.avg((F.col("label") == F.col("predicted_label")).cast("double"))).scalar()
+    return scored.withColumn("accuracy", right)
+
+
 def sms_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels indexed by falling frequency (ties alphabetical) and mapped back."""
     msgs = _messages(spark, data_dir).where(F.col("label").isNotNull())
@@ -265,3 +298,21 @@ FROM cls CROSS JOIN v LEFT JOIN c ON c.label = cls.label AND c.word = v.word LEF
 
 SMS_ROW_INDEX_SQL = """
 SELECT msg_id, (row_number() OVER (ORDER BY msg_id) - 1)::BIGINT AS row_index FROM sms_messages"""
+
+SMS_NAIVE_BAYES_LABELS_SQL = r"""
+WITH m AS (
+  SELECT msg_id, label, list_filter(string_split_regex(lower(message), '\s+'), lambda t: t <> '') AS toks,
+         coalesce(label IN ('ham', 'spam'), false) AS known,
+         ('0x' || substr(md5(msg_id::VARCHAR), 1, 8))::BIGINT < 0.4 * 4294967296 AS drawn FROM sms_messages),
+tr AS (SELECT * FROM m WHERE known AND NOT drawn), te AS (SELECT * FROM m WHERE NOT known OR drawn),
+w AS (SELECT word, count(*) FILTER (WHERE label = 'spam') AS s, count(*) FILTER (WHERE label = 'ham') AS h
+      FROM (SELECT label, unnest(toks) AS word FROM tr) GROUP BY 1),
+t AS (SELECT sum(s) AS ts, sum(h) AS th, count(*) AS v FROM w),
+n AS (SELECT count(*) FILTER (WHERE label = 'spam') AS ns, count(*) FILTER (WHERE label = 'ham') AS nh FROM tr),
+o AS (SELECT msg_id, sum(ln(s + 1) - ln(ts + v) - ln(h + 1) + ln(th + v)) AS odds
+      FROM (SELECT msg_id, unnest(toks) AS word FROM te) JOIN w USING (word), t GROUP BY 1),
+p AS (SELECT te.msg_id, te.label, 1 / (1 + exp(-(coalesce(odds, 0) + ln(ns + 1) - ln(nh + 1)))) AS spam_probability
+      FROM te LEFT JOIN o USING (msg_id), n)
+SELECT msg_id, label, spam_probability, CASE WHEN spam_probability > 0.5 THEN 'spam' ELSE 'ham' END AS predicted_label,
+       (SELECT avg(((spam_probability > 0.5) = (label = 'spam'))::INT) FROM p WHERE label IN ('ham', 'spam')) AS accuracy
+FROM p"""

@@ -93,6 +93,29 @@ def read_running_word_counts(spark: SparkSession, sink: str) -> DataFrame:
             .agg(F.max_by("count", "epoch").alias("count")))
 
 
+def changed_word_counts(lines: DataFrame, sink: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Running word counts that report, after each micro-batch, only the words
+    in it.  ``trigger`` takes the arguments of Spark's own, by default every
+    10 seconds.  State stays in the checkpoint; a replayed batch replaces its
+    rows.  Lines without a word only mark how far a batch reaches."""
+    counts = (lines.select("line_id", F.explode_outer(space_words(F.col("text"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.max("line_id").alias("line_id")))
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={epoch_id}")
+
+    return (counts.writeStream.outputMode("update").foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def read_changed_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """``(batch_id, last_line_id, word, count)`` of every batch so far."""
+    rows = spark.read.parquet(sink).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    last = rows.groupBy("batch_id").agg(F.max("line_id").alias("last_line_id"))
+    return rows.where("word is not null").join(last, "batch_id").select("batch_id", "last_line_id", "word", "count")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(data_dir, "stream_lines.parquet")
     return stream_source(spark, path, spark.read.parquet(path).schema)

@@ -58,3 +58,11 @@ def test_bounded_pairs_match_salted_pairs(spark):
     salted = sorted(tuple(r) for r in pairs_within_key(df, "k", "m", ["v"], max_rows_per_block=2)
                     .select("k", "m_a", "m_b", "v_a", "v_b").collect())
     assert plain == salted and len(plain) == 3 * 36
+
+
+def test_unrated_pairs_are_all_kept(spark, tmp_path):
+    from sparklab.plans.factorization import als_unrated_pairs
+    rows = [(1, 5, 3), (2, 5, 1), (2, 6, 4), (1, 6, None), (1, 6, None), (3, 5, None), (1, 7, None)]
+    spark.createDataFrame(rows, "usrid long, product_id long, ordercount long").write.parquet(str(tmp_path / "user_product.parquet"))
+    got = {(r.usrid, r.product_id): r.prediction for r in als_unrated_pairs(spark, str(tmp_path), iterations=3).collect()}
+    assert set(got) == {(1, 6), (3, 5), (1, 7)} and got[1, 6] is not None and got[3, 5] is None and got[1, 7] is None

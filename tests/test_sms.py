@@ -6,6 +6,7 @@ from sparklab.plans import sms as plans
 from .oracle import assert_same
 
 CASES = [
+    (plans.sms_naive_bayes_labels, plans.SMS_NAIVE_BAYES_LABELS_SQL),
     (plans.sms_tokenize, plans.SMS_TOKENIZE_SQL),
     (plans.sms_tf_idf, plans.SMS_TF_IDF_SQL),
     (plans.sms_naive_bayes, plans.SMS_NAIVE_BAYES_SQL),

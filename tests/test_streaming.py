@@ -33,3 +33,14 @@ def test_running_counts_survive_restart(spark, small_dir, tmp_path):
     got = words.read_running_word_counts(spark, sink)
     assert_same(got, words.RUNNING_WORD_COUNTS_SQL, small_dir)
     assert first and all(first[w] <= c for w, c in ((r.word, r["count"]) for r in got.collect()) if w in first)
+
+
+def test_second_batch_reports_only_its_words(spark, tmp_path):
+    src, sink, ck = (str(tmp_path / x) for x in ("src", "sink", "ck"))
+    schema = "line_id long, text string"
+    for number, rows in enumerate(([(1, "a b a"), (2, "c")], [(3, "b d"), (4, " ")])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/part={number}")
+        stream = words.stream_source(spark, src, spark.createDataFrame([], schema).schema)
+        words.changed_word_counts(stream, sink, ck, {"availableNow": True}).awaitTermination()
+    got = sorted(tuple(r)[1:] for r in words.read_changed_word_counts(spark, sink).collect())
+    assert got == [(2, "a", 2), (2, "b", 1), (2, "c", 1), (4, "b", 2), (4, "d", 1)]
