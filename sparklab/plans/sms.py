@@ -44,9 +44,10 @@ def _tokenizer() -> RegexTokenizer:
                           toLowercase=True, minTokenLength=1)
 
 
-#: Word2Vec trains one copy of the model per task and averages them, so this
-#: is a setting of the model, not of the cluster or of how files are laid out.
-WORD_MODEL_TASKS = 8
+def _word2vec_partitions(df: DataFrame) -> int:
+    """Word2Vec trains one model copy per partition and averages them; use
+    the input's parallelism (bounded) instead of a single task."""
+    return max(1, min(df.rdd.getNumPartitions(), 64))
 
 
 def sms_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def sms_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _word_model(spark, data_dir, min_count):
     msgs = _messages(spark, data_dir).select("msg_id", space_words(F.col("message")).alias("words"))
     w2v = Word2Vec(vectorSize=100, minCount=min_count, seed=SEED, inputCol="words", outputCol="vector",
-                   numPartitions=WORD_MODEL_TASKS)
+                   numPartitions=_word2vec_partitions(msgs))
     return msgs, w2v.fit(msgs)
 
 
@@ -222,7 +223,7 @@ def sms_spam_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         labels,
         Word2Vec(vectorSize=100, minCount=1, seed=SEED, inputCol="words", outputCol="features",
-                 numPartitions=WORD_MODEL_TASKS),
+                 numPartitions=_word2vec_partitions(msgs)),
         MultilayerPerceptronClassifier(layers=[100, 6, 5, 2], blockSize=512, seed=SEED,
                                        labelCol="label_index"),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)])
