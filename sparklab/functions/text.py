@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"  # a plain decimal number, optional exponent
-WHOLE = r"^[+-]?[0-9]+$"                                           # a whole number
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"  # a plain decimal number, optional exponent
+WHOLE = r"^[+-]?[0-9]+\z"                                          # a whole number
 NULL_TOKENS = ["", "NULL", "\\N"]                                  # spellings of a missing field in text exports
 
 

@@ -117,21 +117,21 @@ def nearest_neighbours(pairs: DataFrame, similarity: Column, k: int = 50) -> Dat
     return top_k_per_key(sims, "a", [F.col("similarity").desc(), F.col("b").asc()], k)
 
 
-def weighted_scores(contrib: DataFrame, target: str, item: str, bounded_per_target: bool = False) -> DataFrame:
-    """``sum(sim * rating) / sum(sim)`` per (target, item); zero weight sums
-    give no row.
-
-    With ``bounded_per_target`` (each target's contributions are bounded,
-    as in item mode: capped ratings x neighbours per item) contributions are
-    hash-partitioned by the target alone, so the aggregation and the
-    per-target ranking share one shuffle.  Otherwise the aggregation keys on
-    (target, item), which stays balanced when a popular target receives
-    unbounded contributions."""
-    if bounded_per_target:
-        contrib = contrib.repartition(target)
-    return (contrib.groupBy(target, item)
+def weighted_scores(contrib: DataFrame, exclude: DataFrame, target: str, item: str) -> DataFrame:
+    """``sum(sim * rating) / sum(sim)`` per (target, item) that ``exclude`` does
+    not hold; zero weight sums give no row.
+
+    The excluded pairs join the contributions as marked rows, so that one
+    aggregation both scores and excludes.  It keys on the pair, which stays
+    balanced for a target with very many rows."""
+    nothing = F.lit(None).cast("double")
+    marks = exclude.where(F.col(target).isNotNull() & F.col(item).isNotNull()).select(
+        target, item, nothing.alias("similarity"), nothing.alias("rating"), F.lit(True).alias("_out"))
+    rows = contrib.select(target, item, "similarity", "rating", F.lit(False).alias("_out")).unionByName(marks)
+    return (rows.groupBy(target, item)
             .agg(F.sum(F.col("similarity") * F.col("rating")).alias("_num"),
-                 F.sum("similarity").alias("_den"))
+                 F.sum("similarity").alias("_den"), F.bool_or("_out").alias("_out"))
+            .where(~F.col("_out"))
             .select(target, item, _div(F.col("_num"), F.col("_den")).alias("score"))
             .where(F.col("score").isNotNull()))
 
@@ -145,13 +145,10 @@ def recommend_item_based(capped: DataFrame, neighbours: DataFrame, exclude: Data
                          user: str, item: str, k: int = 50) -> DataFrame:
     """Score items ``j`` for user ``u`` through the neighbour lists of the
     items ``u`` rated; ``exclude`` holds ``(user, item)`` pairs never to
-    recommend.  Every user's candidate list is bounded by
-    (capped ratings) x (neighbours per item)."""
+    recommend."""
     contrib = (capped.select(user, F.col(item).alias("a"), "rating")
                .join(neighbours.select("a", F.col("b").alias(item), "similarity"), "a"))
-    scores = weighted_scores(contrib, user, item, bounded_per_target=True).join(
-        exclude, [user, item], "left_anti")
-    return rank_scores(scores, user, item, k)
+    return rank_scores(weighted_scores(contrib, exclude, user, item), user, item, k)
 
 
 def recommend_user_based(capped: DataFrame, neighbours: DataFrame, exclude: DataFrame,
@@ -161,8 +158,7 @@ def recommend_user_based(capped: DataFrame, neighbours: DataFrame, exclude: Data
     listing ``v``."""
     contrib = (neighbours.select(F.col("a").alias("_u"), F.col("b").alias(user), "similarity")
                .join(capped.select(F.col(user).alias("_u"), item, "rating"), "_u"))
-    scores = weighted_scores(contrib, user, item).join(exclude, [user, item], "left_anti")
-    return rank_scores(scores, user, item, k)
+    return rank_scores(weighted_scores(contrib, exclude, user, item), user, item, k)
 
 
 def attach_group_stats(ratings: DataFrame, key: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_long_id, string_hash32
-from ..functions.text import as_double, as_int, is_null_token
+from ..functions.text import WHOLE, as_double, as_int, is_null_token
 from ..session import work_dir
-from ..sources.tables import read_table
+from ..sources.parsers import split_accepted
+from ..sources.tables import read_table, save_table, write_parquet
 
 EXPORT_DDL = ("user_log_acct string, item_sku_id string, order_count int, "
               "sale_qtty int, pay_amount double")
@@ -84,6 +85,36 @@ def load_user_map_table(spark: SparkSession, data_dir: str, table: str | None =
     return spark.table(qualified)
 
 
+def export_ratings(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "errorifexists",
+                   account_table: str = "account_dictionary", rejected_table: str = "export_rejected_rows") -> DataFrame:
+    """The text export as numeric order counts, one row per account and product.
+
+    Rows without a numeric product, or with an order count that is neither a
+    number nor missing, go unchanged to ``rejected_table``; ``account_table``
+    keeps each id's account name.  The counts are written to ``path`` in the
+    save mode ``mode``, by default to a new folder under the checkpoint folder.
+    The rows returned are those of this load only."""
+    def whole(text: F.Column) -> F.Column:
+        return F.when(text.rlike(WHOLE), text.try_cast("bigint"))
+
+    export = read_table(spark, data_dir, "user_product_map")
+    count = F.trim(F.coalesce("order_count", F.lit("")))
+    number = F.when(is_null_token(count), F.lit(0).cast("bigint")).otherwise(whole(count))
+    product = whole(F.trim("item_sku_id"))
+    accepted, rejected = split_accepted(export, product.isNotNull() & number.isNotNull())
+    save_table(rejected, rejected_table)
+    counts = (accepted.groupBy(F.trim("user_log_acct").alias("user_log_acct"), product.alias("product_id"))
+              .agg(F.sum(number).alias("ordercount"))
+              .withColumn("usrid", md5_long_id(F.col("user_log_acct"))))
+    load = work_dir(spark, "export_ratings_load")
+    counts.write.parquet(load)
+    counts = spark.read.schema(counts.schema).parquet(load)
+    save_table(counts.select("usrid", "user_log_acct").distinct(), account_table)
+    ratings = counts.select("usrid", "product_id", "ordercount")
+    write_parquet(ratings, path or work_dir(spark, "export_ratings"), mode)
+    return ratings
+
+
 _CLEAN_SQL = """
 WITH t AS (
   SELECT trim(user_log_acct, ' ') AS acct, trim(item_sku_id, ' ') AS sku,

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.features import seeded_split
 from ..operators.models import with_vector
 from ..session import work_dir
-from ..sources.parsers import parse_lpsa_lines
+from ..sources.parsers import format_labeled_points, parse_labeled_points, parse_lpsa_lines
 from ..sources.tables import read_table
+from ..sources.text import read_lines, write_text
 
 SEED = 42
 
@@ -24,6 +25,15 @@ def lpsa_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_vector(accepted, "features", "fv")
 
 
+def lpsa_text_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the points as text lines ``(label,[f1,...,f8])`` to ``path``, by
+    default a new folder under the checkpoint folder, and read them back."""
+    path = path or work_dir(spark, "lpsa_text")
+    accepted, _ = parse_lpsa_lines(read_table(spark, data_dir, "lpsa_points"))
+    write_text(format_labeled_points(accepted), path)
+    return parse_labeled_points(read_lines(spark, [path]))
+
+
 def lpsa_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares without intercept or penalty, solved through the
     normal equations (one pass builds the 8 x 8 system)."""
@@ -77,3 +87,14 @@ def lpsa_holdout_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     refit.write().save(work_dir(spark, "lpsa_chosen_model"))
     return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
                                  "reg double, intercept boolean, mix double, rmse double, chosen boolean")
+
+
+LPSA_TEXT_ROUNDTRIP_SQL = r"""
+WITH parts AS (
+  SELECT trim(split_part(line, ',', 1), ' ') AS label,
+         regexp_split_to_array(trim(substr(line, strpos(line, ',') + 1), ' '), ' +') AS features
+  FROM lpsa_points WHERE contains(line, ','))
+SELECT label::DOUBLE AS label, list_transform(features, lambda f: f::DOUBLE) AS features
+FROM parts
+WHERE len(features) = 8 AND len(list_filter(list_append(features, label), lambda f:
+  regexp_matches(f, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'))) = 9"""

@@ -94,6 +94,20 @@ def parse_lpsa_lines(df: DataFrame, id_col: str = "point_id", text_col: str = "l
             rejected.select(id_col, text_col))
 
 
+def format_labeled_points(df: DataFrame) -> DataFrame:
+    """``(label, features)`` to lines ``(label,[f1,f2,...])``, no digit lost."""
+    features = F.concat_ws(",", F.transform("features", lambda x: x.cast("string")))
+    return df.select(F.concat(F.lit("("), F.col("label").cast("string"), F.lit(",["), features, F.lit("])")).alias("value"))
+
+
+def parse_labeled_points(df: DataFrame, text_col: str = "value") -> DataFrame:
+    """Lines ``(label,[f1,f2,...])`` back to ``(label, features)``."""
+    parts = F.split(F.regexp_replace(text_col, r"[()\[\] ]", ""), ",")
+    numbers = F.transform(F.filter(parts, lambda t: t != ""), lambda t: t.cast("double"))
+    return df.select(numbers.alias("_n")).select(
+        F.col("_n")[0].alias("label"), F.slice("_n", F.lit(2), F.size("_n")).alias("features"))
+
+
 def parse_entry_json(df: DataFrame, id_col: str = "record_id", body_col: str = "body",
                      ddl: str = ENTRY_DDL) -> tuple[DataFrame, DataFrame]:
     """JSON objects to typed columns bound by name (a string map included);
