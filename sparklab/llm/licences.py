@@ -1,14 +1,17 @@
 """Licence texts and phrases in documents.
 
 The words of all licence templates form one suffix automaton (Blumer et al.,
-1985).  A text streamed through it gives, for each word, the longest run that
-ends there and also occurs in a template, and where.  Long runs that go on in
-the same template are chained; a template is reported where a chain covers
-enough of it.  Words that no template holds can't be part of a run, so only
-stretches of template words are streamed."""
+1985).  A text streamed through it gives every run that also occurs in a
+template, and where.  Runs that go on in the same template are chained.  Words
+that a chain skips count against it as those that it lacks do, and of
+overlapping chains the best one is reported: licences often differ by a word.
+Words that no template holds can't be part of a run, so only stretches of
+template words are streamed."""
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -21,7 +24,7 @@ from .tokens import ALPHANUMERIC, WordHasher
 #: Phrases that name a licence by themselves.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Notices by which works are put under a licence, by SPDX-like label.
+#: Notices by which works are put under a licence, one or several by SPDX-like label.
 TEMPLATES = {
     "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files (the \"Software\"), to deal in the Software without restriction",
@@ -30,8 +33,18 @@ TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "gpl-3.0": "licensed under the GNU General Public License, version 3",
     "gpl-2.0": "licensed under the GNU General Public License, version 2",
+    "gpl-1.0": "licensed under the GNU General Public License, version 1",
+    "agpl-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "lgpl-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "lgpl-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "lgpl-2.0": "licensed under the GNU Library General Public License, version 2",
     "cc-by-4.0": "licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
+    "cc-by-sa-4.0": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd-4.0": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0",
+                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "cc-by-nc-sa-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd-4.0": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     "mit": "released under the MIT License",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "isc-notice": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -101,22 +114,49 @@ class SuffixAutomaton:
         if size >= least:
             yield len(words), size, state
 
+    def runs(self, words: list[int], least: int) -> Iterator[tuple[int, int, int, int]]:
+        """All runs of ``least`` words or more that can't be longer on either
+        side, as (first word, end, sequence, first word there)."""
+        state = size = 0
+        open_: dict[tuple[int, int], int] = {}
+        for place, word in enumerate(words):
+            while state and word not in self.next[state]:
+                state = self.link[state]
+                size = self.length[state]
+            if word in self.next[state]:
+                state, size = self.next[state][word], size + 1
+            now = {}
+            if size >= least:
+                top = state
+                while self.length[self.link[top]] >= least:
+                    top = self.link[top]
+                for number, last in self.ends[top]:
+                    now[number, last] = open_.pop((number, last - 1), place - least + 1)
+            for (number, last), first in open_.items():
+                yield first, place, number, last + 1 - (place - first)
+            open_ = now
+        for (number, last), first in open_.items():
+            yield first, len(words), number, last + 1 - (len(words) - first)
+
 
 class LicenceScanner:
-    """``least_run``: words of a run that counts (a shorter template: all its
-    words); ``gap``: words that a chain may skip; ``share``: of a template
-    that a chain must cover."""
+    """``least_run``: words of a run that counts; ``gap``: words that a chain
+    may skip between two runs; ``share``: of a template and the skipped words
+    that a chain must cover.  In a notice of fewer than ``short`` words an added
+    word names another licence, so none is skipped."""
 
-    def __init__(self, templates: Mapping[str, str], phrases: Mapping[str, str], least_run: int = 4, gap: int = 20,
-                 share: float = 0.8):
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]], phrases: Mapping[str, str], least_run: int = 4,
+                 gap: int = 20, share: float = 0.8, short: int = 20):
         self.hasher = WordHasher(ALPHANUMERIC)
         hashed = lambda texts: [h.copy() for h in self.hasher.texts(pa.array(list(texts), pa.string()))]
         self.phrases = list(zip(hashed(phrases), phrases.values()))
-        self.labels, words = list(templates), hashed(templates.values())
+        pairs = [(label, t) for label, texts in templates.items() for t in ([texts] if isinstance(texts, str) else texts)]
+        self.labels, words = [label for label, _ in pairs], hashed(t for _, t in pairs)
         self.known = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
         self.sizes = [len(w) for w in words]
         self.automaton = SuffixAutomaton([np.searchsorted(self.known, w).tolist() for w in words])
-        self.least, self.gap, self.share = least_run, gap, share
+        self.least, self.share = least_run, share
+        self.gaps = [gap if n >= short else 0 for n in self.sizes]
 
     def places(self, words: np.ndarray) -> Iterator[tuple[int, str]]:
         """Where each phrase begins, and its label."""
@@ -128,6 +168,22 @@ class LicenceScanner:
                     at = at[words[at + i] == phrase[i]]
                 yield from ((int(a), label) for a in at)
 
+    def _chains(self, number: int, runs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+        """For each run of a template, the best chain that ends with it, as
+        (first word, end, covered words, skipped words)."""
+        gap, done = self.gaps[number], []
+        for low, high, first in sorted(runs, key=lambda r: (r[1], r[0])):
+            best = (low, high, high - low, 0)
+            for (start, stop, covered, skipped), last in reversed(done):
+                if stop < low - gap:
+                    break
+                begin = low + max(0, stop - low, last - first)
+                if begin < high and begin - stop <= gap:
+                    chain = (start, high, covered + high - begin, skipped + begin - stop)
+                    best = max(best, chain, key=lambda c: 2 * c[2] - c[3])
+            done.append((best, first + high - low))
+            yield best
+
     def spans(self, words: np.ndarray) -> list[tuple[str, int, int, float]]:
         """Template spans as (label, first word, end, covered share)."""
         if not len(self.known) or not len(words):
@@ -136,31 +192,35 @@ class LicenceScanner:
         inside = self.known[np.minimum(code, len(self.known) - 1)] == words
         edge = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
         begin, end = edge[::2], edge[1::2]
-        found, open_ = [], {}
-
-        def close(number: int) -> None:
-            start, stop, _, covered = open_.pop(number)
-            if covered >= self.share * self.sizes[number]:
-                found.append((self.labels[number], start, stop, covered / self.sizes[number]))
-
+        runs = defaultdict(list)
         for low, high in zip(begin[end - begin >= self.least].tolist(), end[end - begin >= self.least].tolist()):
-            for stop, size, state in self.automaton.longest(code[low:high].tolist(), self.least):
-                stop += low
-                for number, last in sorted(self.automaton.ends[state]):
-                    chain, first = open_.get(number), last - size + 1
-                    if chain and first > chain[2] and 0 <= stop - size - chain[1] <= self.gap:
-                        open_[number] = (chain[0], stop, last, chain[3] + size)
-                    elif not chain or size > chain[3] or stop - size - chain[1] > self.gap:
-                        if chain:
-                            close(number)
-                        open_[number] = (stop - size, stop, last, size)
-        for number in list(open_):
-            close(number)
-        return sorted(found, key=lambda s: (s[1], s[0]))
+            for start, stop, number, first in self.automaton.runs(code[low:high].tolist(), self.least):
+                runs[number].append((low + start, low + stop, first))
+        found = []
+        for number, own in runs.items():
+            size = self.sizes[number]
+            found += [(2 * covered - skipped - size, start, stop, self.labels[number], covered / (size + skipped))
+                      for start, stop, covered, skipped in self._chains(number, own)
+                      if covered >= self.share * (size + skipped)]
+        return self._best(found)
+
+    @staticmethod
+    def _best(found: list[tuple[int, int, int, str, float]]) -> list[tuple[str, int, int, float]]:
+        """The chains that meet no better one.  Labels that fit the same words
+        equally well are all kept."""
+        starts, kept = [], []
+        for worth, start, stop, label, share in sorted(found, key=lambda c: (-c[0], c[1], c[2], c[3])):
+            at = bisect_left(starts, (stop,)) - 1
+            if at < 0 or starts[at][1] <= start:
+                insort(starts, (start, stop, worth))
+            elif starts[at] != (start, stop, worth):
+                continue
+            kept.append((label, start, stop, share))
+        return sorted(set(kept), key=lambda s: (s[1], s[0]))
 
 
 def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: Mapping[str, str] = TEMPLATES, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
+                  templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """Scan whole texts; words are runs of letters, digits and non-ASCII
     characters, with A-Z as a-z.
 
@@ -168,7 +228,7 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     (places), ``first_word``, ``last_word`` (their least and largest start; null
     without one) and ``base_labels``; ``labels`` (of phrases and templates,
     distinct, sorted, comma-joined), ``score`` (the largest covered share of a
-    template; a phrase is covered whole) and ``spans``.  A null or empty text
+    template and the words skipped in it; a phrase is covered whole) and ``spans``.  A null or empty text
     has no words, no labels and score 0."""
     kind = documents.schema[id_col].dataType.simpleString()
     span = pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())])
