@@ -1,25 +1,28 @@
-"""Licence texts and phrases in documents.
+"""Licence texts, notices and phrases in documents.
 
-The words of all licence templates form one suffix automaton (Blumer et al.,
+Templates are whole licence texts and the short notices that name a licence.
+The words of all templates form one suffix automaton (Blumer et al.,
 1985).  A text streamed through it gives every run that also occurs in a
 template, and where.  Runs that go on in the same template are chained.  Words
 that a chain skips count against it as those that it lacks do, and of
 overlapping chains the best one is reported: licences often differ by a word.
-Words that no template holds can't be part of a run, so only stretches of
-template words are streamed."""
+Only stretches whose every few words stand in a template are streamed."""
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cache
+from pathlib import Path
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokens import ALPHANUMERIC, WordHasher
+from .tokens import ALPHANUMERIC, WordHasher, mix
 
 #: Phrases that name a licence by themselves.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -51,6 +54,20 @@ TEMPLATES = {
                   "hereby granted",
 }
 
+Templates = Mapping[str, str | tuple[str, ...]]
+
+
+@cache
+def common_texts() -> dict[str, str]:
+    """The texts of widely used licences, by SPDX-like label."""
+    return {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+
+
+def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The licence texts in the files LABEL.txt of a folder that Spark can read."""
+    rows = spark.read.text(f"{folder.rstrip('/')}/*.txt", wholetext=True).select("_metadata.file_name", "value").collect()
+    return {unquote(r["file_name"]).removesuffix(".txt"): r["value"] for r in rows}
+
 
 class SuffixAutomaton:
     """All runs of words of several sequences."""
@@ -139,20 +156,31 @@ class SuffixAutomaton:
             yield first, len(words), number, last + 1 - (len(words) - first)
 
 
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` consecutive words."""
+    n = max(0, len(words) - size + 1)
+    out = np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        out = mix(out + words[i:i + n])
+    return out
+
+
 class LicenceScanner:
     """``least_run``: words of a run that counts; ``gap``: words that a chain
     may skip between two runs; ``share``: of a template and the skipped words
     that a chain must cover.  In a notice of fewer than ``short`` words an added
     word names another licence, so none is skipped."""
 
-    def __init__(self, templates: Mapping[str, str | tuple[str, ...]], phrases: Mapping[str, str], least_run: int = 4,
-                 gap: int = 20, share: float = 0.8, short: int = 20):
+    def __init__(self, templates: Templates, phrases: Mapping[str, str], texts: Mapping[str, str] | None = None,
+                 least_run: int = 4, gap: int = 20, share: float = 0.8, short: int = 20):
         self.hasher = WordHasher(ALPHANUMERIC)
         hashed = lambda texts: [h.copy() for h in self.hasher.texts(pa.array(list(texts), pa.string()))]
         self.phrases = list(zip(hashed(phrases), phrases.values()))
-        pairs = [(label, t) for label, texts in templates.items() for t in ([texts] if isinstance(texts, str) else texts)]
+        pairs = [(label, t) for label, own in templates.items() for t in ([own] if isinstance(own, str) else own)]
+        pairs += (texts or {}).items()
         self.labels, words = [label for label, _ in pairs], hashed(t for _, t in pairs)
         self.known = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
+        self.grams = np.unique(np.concatenate([*[_grams(w, least_run) for w in words], np.zeros(0, np.uint64)]))
         self.sizes = [len(w) for w in words]
         self.automaton = SuffixAutomaton([np.searchsorted(self.known, w).tolist() for w in words])
         self.least, self.share = least_run, share
@@ -186,15 +214,14 @@ class LicenceScanner:
 
     def spans(self, words: np.ndarray) -> list[tuple[str, int, int, float]]:
         """Template spans as (label, first word, end, covered share)."""
-        if not len(self.known) or not len(words):
+        grams = _grams(words, self.least)
+        if not len(self.grams) or not len(grams):
             return []
-        code = np.searchsorted(self.known, words)
-        inside = self.known[np.minimum(code, len(self.known) - 1)] == words
+        inside = self.grams[np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)] == grams
         edge = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-        begin, end = edge[::2], edge[1::2]
         runs = defaultdict(list)
-        for low, high in zip(begin[end - begin >= self.least].tolist(), end[end - begin >= self.least].tolist()):
-            for start, stop, number, first in self.automaton.runs(code[low:high].tolist(), self.least):
+        for low, high in zip(edge[::2].tolist(), (edge[1::2] + self.least - 1).tolist()):
+            for start, stop, number, first in self.automaton.runs(np.searchsorted(self.known, words[low:high]).tolist(), self.least):
                 runs[number].append((low + start, low + stop, first))
         found = []
         for number, own in runs.items():
@@ -219,9 +246,18 @@ class LicenceScanner:
         return sorted(set(kept), key=lambda s: (s[1], s[0]))
 
 
+@cache
+def _scanner(templates: tuple, phrases: tuple, texts: tuple) -> LicenceScanner:
+    """One for all batches and tasks of a process."""
+    return LicenceScanner(dict(templates), dict(phrases), dict(texts))
+
+
 def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
-    """Scan whole texts; words are runs of letters, digits and non-ASCII
+                  templates: Templates = TEMPLATES, phrases: Mapping[str, str] = PHRASES,
+                  texts: Mapping[str, str] | None = None) -> DataFrame:
+    """Scan whole texts for ``phrases``, notices (``templates``) and whole
+    licence ``texts`` by label, such as those of ``read_texts``; without them,
+    for ``common_texts``.  Words are runs of letters, digits and non-ASCII
     characters, with A-Z as a-z.
 
     Returns a row per input row: the id, ``n_words``; for phrases ``n_base``
@@ -234,9 +270,10 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     span = pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("covered", pa.float64())])
     columns = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
                "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64(), "spans": pa.list_(span)}
+    wanted = [tuple(t.items()) for t in (templates, phrases, common_texts() if texts is None else texts)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenceScanner(templates, phrases)
+        scanner = _scanner(*wanted)
         for batch in batches:
             rows = []
             for words in scanner.hasher.texts(batch.column(1)):
