@@ -4,8 +4,8 @@ Candidates come from chosen-path trees: each document walks down every tree
 by its minwise shingle under that level's hash; a node with few documents is
 compared exhaustively, a larger one branches again.  Two documents of
 similarity s share the first d nodes of a tree with probability s^d, so
-``trees`` independent trees miss a pair with (1 - s^d)^trees: below 0.001 at
-s = 0.85, d = 5 and 12 trees.
+t independent trees miss a pair with (1 - s^d)^t.  There are as many trees as
+keep this below 0.001 at the wanted similarity: 12 for 0.85, 18 for 0.8.
 
 Nodes are compared by small sketches, which gather documents into clusters of
 possible copies; within a cluster every pair is decided on the full sets, in
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,25 @@ from ..operators.graph import component_stars
 from ..session import work_dir
 from .tokens import WordHasher, mix, shingles
 
-TREES, LEVELS, LEAF = 12, 5, 8
+LEVELS, LEAF, MISSED = 5, 8, 0.001
+#: Digests in a sketch; they come from the first trees.
+DIGESTS = 60
 #: Documents, and shingles, of a cluster that one block holds.
 BLOCK, BLOCK_ITEMS = 512, 2_000_000
-_SEEDS = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 _SLICE = 4096
 
 
-def _minima(items: np.ndarray) -> np.ndarray:
+def trees_for(percent: int) -> int:
+    """Trees that miss at most ``MISSED`` of the pairs with this similarity."""
+    met = (percent / 100) ** LEVELS
+    return max(DIGESTS // LEVELS, ceil(log(MISSED) / log(1 - met)) if 0 < met < 1 else 0)
+
+
+def _minima(items: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The least value of the set under each hash function."""
-    low = np.full(len(_SEEDS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    low = np.full(len(seeds), np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(items), _SLICE):
-        np.minimum(low, (items[i:i + _SLICE, None] * _SEEDS).min(axis=0), out=low)
+        np.minimum(low, (items[i:i + _SLICE, None] * seeds).min(axis=0), out=low)
     return mix(low)
 
 
@@ -48,19 +56,21 @@ def _pack(values: np.ndarray) -> np.ndarray:
     return (nibbles << (np.arange(15, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
-def _sign(size: int):
+def _sign(size: int, trees: int):
+    seeds = mix(np.arange(1, trees * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             n = len(batch)
             sizes, marks = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-            low = np.zeros((n, len(_SEEDS)), np.uint64)
+            low = np.zeros((n, len(seeds)), np.uint64)
             for i, words in enumerate(hasher.texts(batch.column(1))):
                 items = shingles(words, size)
                 if len(items):
-                    sizes[i], low[i] = len(items), _minima(items)
+                    sizes[i], low[i] = len(items), _minima(items, seeds)
                     marks[i] = items.sum(dtype=np.uint64), mix(items + np.uint64(7)).sum(dtype=np.uint64)
-            digest = _pack(low)
+            digest = _pack(low[:, :DIGESTS])
             yield pa.record_batch([
                 batch.column(0), pa.array(sizes), pa.array(marks[:, 0].view(np.int64)),
                 pa.array(marks[:, 1].view(np.int64)), *[pa.array(digest[:, k]) for k in range(4)],
@@ -69,16 +79,18 @@ def _sign(size: int):
     return run
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per document and tree: the nodes on its path, root first."""
-    for batch in batches:
-        low = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint64).reshape(-1, TREES, LEVELS)
-        nodes, above = [], np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64), low.shape[:2])
-        for level in range(LEVELS):
-            above = mix(above * np.uint64(31) + low[:, :, level])
-            nodes.append(pa.array(above.reshape(-1).view(np.int64)))
-        ids = pa.array(np.repeat(batch.column(0).to_numpy(), TREES))
-        yield pa.record_batch([ids, *nodes], names=["_rep", *[f"_p{i}" for i in range(LEVELS)]])
+def _paths(trees: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document and tree: the nodes on its path, root first."""
+        for batch in batches:
+            low = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint64).reshape(-1, trees, LEVELS)
+            nodes, above = [], np.broadcast_to(np.arange(1, trees + 1, dtype=np.uint64), low.shape[:2])
+            for level in range(LEVELS):
+                above = mix(above * np.uint64(31) + low[:, :, level])
+                nodes.append(pa.array(above.reshape(-1).view(np.int64)))
+            ids = pa.array(np.repeat(batch.column(0).to_numpy(), trees))
+            yield pa.record_batch([ids, *nodes], names=["_rep", *[f"_p{i}" for i in range(LEVELS)]])
+    return run
 
 
 def _full_sets(size: int):
@@ -174,7 +186,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     words than a shingle is one shingle.  Null and blank texts have no
     shingles and stand alone.  Rows that repeat an id are one document if
     their texts are equal; else each text may link the id to others."""
-    spark = documents.sparkSession
+    spark, trees = documents.sparkSession, trees_for(percent)
     base = work_dir(spark, "near-duplicates")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -183,7 +195,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     texts = documents.select(F.col(id_col).cast("bigint").alias("_doc"), F.col(text_col).alias("_text"))
     signed = written(texts.mapInArrow(
-        _sign(shingle_words), "_doc bigint, _n bigint, _f1 bigint, _f2 bigint, _s0 bigint, _s1 bigint, "
+        _sign(shingle_words, trees), "_doc bigint, _n bigint, _f1 bigint, _f2 bigint, _s0 bigint, _s1 bigint, "
         "_s2 bigint, _s3 bigint, _low binary"), "signatures")
     mark = ["_f1", "_f2", "_n"]
     classes = written(signed.where("_n > 0").groupBy(*mark).agg(F.min("_doc").alias("_rep")), "classes")
@@ -194,7 +206,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Walk down: a level keeps the rows whose node is shared; large nodes go on.
     front = reps.select("_rep", "_low").mapInArrow(
-        _paths, ", ".join(["_rep bigint", *[f"_p{i} bigint" for i in range(LEVELS)]]))
+        _paths(trees), ", ".join(["_rep bigint", *[f"_p{i} bigint" for i in range(LEVELS)]]))
     leaves = []
     for level in range(LEVELS):
         node = f"_p{level}"
