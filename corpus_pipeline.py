@@ -53,9 +53,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """As many words as there are, with the sources weighted 3, 1, 2, 3, ...;
-    none is read more than twice.  A document read twice is two rows."""
-    mix = Mix(docs, weights=(3, 1, 2), amount=1.0, epochs=2, carry=tuple(docs.columns))
+    """One and a half times the words that there are, with the sources weighted
+    3, 1, 2, 3, ...; none is read more than twice.  A larger mix leaves fewer
+    words of a large source unread.  A document read twice is two rows."""
+    mix = Mix(docs, weights=(3, 1, 2), amount=1.5, epochs=2, carry=tuple(docs.columns))
     return mix.documents().select(*docs.columns)
 
 
