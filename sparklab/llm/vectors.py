@@ -14,6 +14,7 @@ separate tasks; a block sends links on as counts and one tree per group."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -178,8 +179,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93, id_col: str = "vec_
     reads at most about ``SAMPLE`` of them.
 
     Rows without a label, and vectors that are null, empty, zero or hold a
-    null or non-finite value, link with nothing; so do vectors of another
-    length than most.  Rows that repeat an id are vectors of their own."""
+    null or non-finite value, link with nothing.  Vectors of each length are
+    indexed and compared on their own.  Rows that repeat an id are vectors of their own."""
     spark, base = embeddings.sparkSession, work_dir(embeddings.sparkSession, "near-vectors")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -190,47 +191,48 @@ def near_vectors(embeddings: DataFrame, least: float = 0.93, id_col: str = "vec_
     rows = written(embeddings.select(F.col(id_col).cast("bigint").alias("_id"), F.col(label_col).alias("_label"), vector_col)
                    .mapInArrow(_units, f"_id bigint, _label {kind}, _unit binary")
                    .withColumn("_key", F.when(F.col("_label").isNotNull(), F.sha2("_unit", 256))), "units")
-    lengths = rows.where("_key is not null").groupBy(F.length("_unit").alias("size")).count().orderBy(F.desc("count"), "size")
-    usual = lengths.first()
-    alone = rows.select(F.col("_id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
-                        F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
-    if usual is None:
-        return alone
-    reps = written(rows.where((F.length("_unit") == usual["size"]) & F.col("_key").isNotNull()).groupBy("_label", "_key")
-                   .agg(F.min("_id").alias("_rep"), F.count(F.lit(1)).alias("_w"), F.any_value("_unit").alias("_unit")), "classes")
-    n = reps.count()
-    draw = F.pmod(F.xxhash64("_key"), F.lit(1 << 30))
-    sample = reps.where(draw < (1 << 30) * min(1.0, SAMPLE / n)).select("_key", "_unit").toArrow().sort_by("_key")
-    sample = np.frombuffer(b"".join(sample.column("_unit").to_pylist())).reshape(len(sample), -1)
-    if not len(sample):
-        return alone
-    quantiser = Quantiser(sample, lists=int(np.clip(n ** 0.5, 1, SAMPLE // 16)))
-
-    visits = written(reps.select("_label", "_rep", "_w", "_unit").mapInArrow(
-        _placed(quantiser, probes), f"_label {kind}, _cell int, _rep bigint, _w bigint, _unit binary, _home int, "
-        "_probes binary, _codes binary, _own double, _size double"), "visits")
-    shape = visits.groupBy("_label", "_cell").agg(
-        F.ceil(F.count("_codes") / BLOCK).cast("int").alias("_lists"),
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_queries")).where("_lists > 0")
-    # A vector at home is both a query, to all blocks of the list, and a member of the list, for all blocks of queries.
-    own, asked = F.pmod(F.xxhash64("_rep"), F.col("_lists")), F.pmod(F.xxhash64("_rep", F.lit(1)), F.col("_queries"))
-    met = (visits.join(shape, ["_label", "_cell"])
-           .withColumn("_own_i", F.when(F.col("_codes").isNotNull(), own).cast("int")).withColumn("_own_j", asked.cast("int"))
-           .withColumn("_place", F.explode(F.expr("""array_distinct(concat(
-               transform(sequence(0, _lists - 1), i -> struct(i as i, _own_j as j)),
-               if(_own_i is null, cast(array() as array<struct<i:int,j:int>>),
-                  transform(sequence(0, _queries - 1), j -> struct(_own_i as i, j as j)))))""")))
-           .select("*", F.col("_place.i").alias("_i"), F.col("_place.j").alias("_j"))
-           .withColumn("_asks", F.expr("_j = _own_j")).withColumn("_listed", F.expr("coalesce(_i = _own_i, false)"))
-           .drop("_place", "_own_i", "_own_j", "_lists", "_queries"))
-    found = written(met.groupBy("_label", "_cell", "_i", "_j").applyInArrow(
-        _linked(quantiser, least), "_a bigint, _b bigint, _n bigint"), "links")
-    counts = found.where("_b is null").groupBy(F.col("_a").alias("_rep")).agg(F.sum("_n").alias("_n"))
-    ties = found.where("_b is not null").select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b")).distinct()
-    roots = component_stars(ties, "_a", "_b").toDF("_rep", "_root")
-    classes = reps.select("_label", "_key", "_rep", "_w").join(counts, "_rep", "left").join(roots, "_rep", "left").select(
-        "_label", "_key", (F.col("_w") - 1 + F.coalesce("_n", F.lit(0))).alias("n_links"),
-        F.coalesce("_root", "_rep").alias("component_id"))
+    lengths = rows.where("_key is not null").groupBy(F.length("_unit").alias("size")).count().where("count > 1").orderBy("size").collect()
+    if not lengths:
+        return rows.select(F.col("_id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"),
+                           F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
+
+    def linked(size: int) -> DataFrame:
+        """Links and group of each distinct vector of ``size`` bytes."""
+        reps = written(rows.where((F.length("_unit") == size) & F.col("_key").isNotNull()).groupBy("_label", "_key")
+                       .agg(F.min("_id").alias("_rep"), F.count(F.lit(1)).alias("_w"), F.any_value("_unit").alias("_unit")), f"classes-{size}")
+        n = reps.count()
+        draw = F.pmod(F.xxhash64("_key"), F.lit(1 << 30))
+        sample = reps.where(draw < (1 << 30) * min(1.0, SAMPLE / n)).select("_key", "_unit").toArrow().sort_by("_key")
+        sample = np.frombuffer(b"".join(sample.column("_unit").to_pylist())).reshape(len(sample), -1)
+        quantiser = Quantiser(sample, lists=int(np.clip(n ** 0.5, 1, SAMPLE // 16)))
+
+        visits = written(reps.select("_label", "_rep", "_w", "_unit").mapInArrow(
+            _placed(quantiser, probes), f"_label {kind}, _cell int, _rep bigint, _w bigint, _unit binary, _home int, "
+            "_probes binary, _codes binary, _own double, _size double"), f"visits-{size}")
+        shape = visits.groupBy("_label", "_cell").agg(
+            F.ceil(F.count("_codes") / BLOCK).cast("int").alias("_lists"),
+            F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_queries")).where("_lists > 0")
+        # A vector at home is both a query, to all blocks of the list, and a member of the list, for all blocks of queries.
+        own, asked = F.pmod(F.xxhash64("_rep"), F.col("_lists")), F.pmod(F.xxhash64("_rep", F.lit(1)), F.col("_queries"))
+        met = (visits.join(shape, ["_label", "_cell"])
+               .withColumn("_own_i", F.when(F.col("_codes").isNotNull(), own).cast("int")).withColumn("_own_j", asked.cast("int"))
+               .withColumn("_place", F.explode(F.expr("""array_distinct(concat(
+                   transform(sequence(0, _lists - 1), i -> struct(i as i, _own_j as j)),
+                   if(_own_i is null, cast(array() as array<struct<i:int,j:int>>),
+                      transform(sequence(0, _queries - 1), j -> struct(_own_i as i, j as j)))))""")))
+               .select("*", F.col("_place.i").alias("_i"), F.col("_place.j").alias("_j"))
+               .withColumn("_asks", F.expr("_j = _own_j")).withColumn("_listed", F.expr("coalesce(_i = _own_i, false)"))
+               .drop("_place", "_own_i", "_own_j", "_lists", "_queries"))
+        found = written(met.groupBy("_label", "_cell", "_i", "_j").applyInArrow(
+            _linked(quantiser, least), "_a bigint, _b bigint, _n bigint"), f"links-{size}")
+        counts = found.where("_b is null").groupBy(F.col("_a").alias("_rep")).agg(F.sum("_n").alias("_n"))
+        ties = found.where("_b is not null").select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b")).distinct()
+        roots = component_stars(ties, "_a", "_b").toDF("_rep", "_root")
+        return reps.select("_label", "_key", "_rep", "_w").join(counts, "_rep", "left").join(roots, "_rep", "left").select(
+            "_label", "_key", (F.col("_w") - 1 + F.coalesce("_n", F.lit(0))).alias("n_links"),
+            F.coalesce("_root", "_rep").alias("component_id"))
+
+    classes = reduce(DataFrame.unionByName, [linked(r["size"]) for r in lengths])
     return (rows.select("_id", "_label", "_key").join(classes, ["_label", "_key"], "left")
             .select(F.col("_id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "_id").alias("component_id"))
