@@ -16,6 +16,7 @@ from .mixing import Mix
 from .packing import pack_texts
 from .personal import learn_spans, propose, span_list
 from .rules import learn_rules, text_statistics
+from .scoring import score_texts
 from .similarity import near_duplicates
 from .vectors import near_vectors
 
@@ -103,3 +104,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "archives")
     write_archives(_table(spark, data_dir, "pages"), path)
     return capture_index(spark, path)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, by a model that never sees the tenth of
+    the documents held out for measuring it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -35,13 +35,9 @@ SPACED = byte_class(b" \t\n\x0b\x0c\r")
 ALPHANUMERIC = byte_class(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-def _letters() -> np.ndarray:
-    table = mix(np.arange(1, 257, dtype=np.uint64) * _K2)
-    table[65:91] = table[97:123]  # A-Z count as a-z
-    return table
-
-
-_LETTERS = _letters()
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * _K2)
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _EXACT[97:123]  # A-Z count as a-z
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -51,10 +47,10 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes of the words of a text, A-Z read as a-z."""
+    """Hashes of the words of a text; A-Z read as a-z unless ``fold`` is false."""
 
-    def __init__(self, inside: np.ndarray = SPACED):
-        self.inside = inside
+    def __init__(self, inside: np.ndarray = SPACED, fold: bool = True):
+        self.inside, self.letters = inside, _FOLDED if fold else _EXACT
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def _grow(self, n: int) -> None:
@@ -77,7 +73,7 @@ class WordHasher:
         last[cut - 1] = word[cut - 1]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_LETTERS[data] * self.up[:len(data)], dtype=np.uint64, out=sums[1:])
+        np.cumsum(self.letters[data] * self.up[:len(data)], dtype=np.uint64, out=sums[1:])
         return starts, mix((sums[ends] - sums[starts]) * self.down[starts])
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
@@ -112,6 +108,20 @@ class WordHasher:
         return np.concatenate(found)
 
 
+def grouped(texts: Iterator[np.ndarray], words: int = 1 << 20) -> Iterator[list[np.ndarray]]:
+    """Texts in groups that reach ``words`` words, so that NumPy gets long
+    arrays and memory stays bounded."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= words:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct hashes of ``size`` consecutive words, ascending.  A shorter
     text is one shingle; a text without words has none."""
