@@ -47,12 +47,12 @@ def test_runs_match_a_search_of_every_period():
 def test_runs_of_documents(spark):
     long = "x " * 50_000
     rows = [(1, "so it goes on and on and on and on and on ever after"), (1, "A a a a a a\ta"), (2, None), (3, " \n "), (None, long),
-            (4, "é é " * 7), (5, "no repeats here")]
+            (4, "é\u00a0é " * 7), (5, "no repeats here")]
     docs = spark.createDataFrame([(i, t, "kept out") for i, t in rows], "doc_id bigint, text string, runs string")
     got = {(r.doc_id, r.n_words): ([tuple(x) for x in r.runs], r.collapsed) for r in find_runs(docs).collect()}
     assert got == {
         (1, 14): ([(3, 9, 2)], "so it goes on and ever after"), (1, 7): ([(1, 6, 1)], "A a"), (2, 0): ([], ""),
-        (3, 0): ([], ""), (None, 50_000): ([(0, 50_000, 1)], "x"), (4, 14): ([(0, 14, 1)], "é"), (5, 3): ([], "no repeats here")}
+        (3, 0): ([], ""), (None, 50_000): ([(0, 50_000, 1)], "x"), (4, 7): ([(0, 7, 1)], "é\u00a0é"), (5, 3): ([], "no repeats here")}
     assert find_runs(docs.where("false")).count() == 0
 
 
