@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -63,3 +63,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to a fresh folder of :func:`work_dir`; cuts the
+    lineage and survives lost executors."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
