@@ -11,9 +11,10 @@ vectors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .pairs import pairs_within_key
 from .ranking import top_k, top_k_per_key
 
@@ -63,12 +64,16 @@ def pair_statistics(ratings: DataFrame, entity: str, via: str,
     stats = entity_stats(ratings, entity)
     sa = stats.select(F.col(entity).alias("a"), F.col("n_e").alias("n_a"), F.col("norm_e").alias("norm_a"))
     sb = stats.select(F.col(entity).alias("b"), F.col("n_e").alias("n_b"), F.col("norm_e").alias("norm_b"))
-    joined = half.join(sa, "a").join(sb, "b")
+    return _both_orders(half.join(sa, "a").join(sb, "b"))
+
+
+def _both_orders(half: DataFrame) -> DataFrame:
+    """Each pair as (a, b) and as (b, a)."""
     keep = ["n", "s_ab"]
     swap = [("a", "b"), ("s_a", "s_b"), ("s_aa", "s_bb"), ("n_a", "n_b"), ("norm_a", "norm_b")]
     forward = [F.col(c) for c in keep] + [F.col(x) for pair in swap for x in pair]
     backward = [F.col(c) for c in keep] + [c for x, y in swap for c in (F.col(y).alias(x), F.col(x).alias(y))]
-    return joined.select(F.inline(F.array(F.struct(*forward), F.struct(*backward))))
+    return half.select(F.inline(F.array(F.struct(*forward), F.struct(*backward))))
 
 
 def _div(num: Column, den: Column) -> Column:
@@ -117,6 +122,88 @@ def nearest_neighbours(pairs: DataFrame, similarity: Column, k: int = 50) -> Dat
     return top_k_per_key(sims, "a", [F.col("similarity").desc(), F.col("b").asc()], k)
 
 
+def _top_pairs(scored: DataFrame, k: int) -> DataFrame:
+    return top_k_per_key(scored.where(F.col("similarity").isNotNull() & ~F.isnan("similarity")), "a",
+                         [F.col("similarity").desc(), F.col("b").asc()], k)
+
+
+def nearest_by_shared(ratings: DataFrame, entity: str, via: str, similarity: Column, lone: Column,
+                      lone_order: str | None = None, lone_where: str = "true", k: int = 50, spare: int = 10) -> DataFrame:
+    """The rows of :func:`nearest_neighbours` without pairing everybody who
+    rated a popular ``via`` value.
+
+    Most pairs share only one value, and for such a pair the similarity is
+    known before they meet: ``lone``, from ``n_a`` and ``n_b``, if both ratings
+    meet ``lone_where``; other such pairs must not score higher.  It has to be
+    best where ``lone_order`` (``"n_b"``, or None if it is one constant) is
+    lowest.
+
+    - Each entity leaves out its most popular value, and the rest is paired.
+      That finds all pairs that share two values or more (Bayardo et al.,
+      2007); the value left out by either is then looked up and added.
+    - Pairs that share one value alone are scored for the best ``k + spare``
+      raters of each value only, so their number grows with the ratings.
+    - An entity whose last neighbour could be beaten by a rater outside these
+      lists is paired in full.  Few are: it takes lists full of raters with
+      whom it shares more, but agrees less."""
+    stats = entity_stats(ratings, entity)
+    fame = ratings.groupBy(via).agg(F.count(F.lit(1)).alias("_fame"))
+    place = F.row_number().over(Window.partitionBy(entity).orderBy(F.desc("_fame"), via))
+    rows = stored(ratings.select(entity, via, "rating").join(fame, via).join(stats, entity).withColumn("_place", place),
+                  "shared_ratings")
+    rest = pairs_within_key(rows.where("_place > 1"), via, entity, ["rating"])
+    ra, rb = F.col("rating_a"), F.col("rating_b")
+    half = rest.groupBy(F.col(f"{entity}_a").alias("a"), F.col(f"{entity}_b").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(ra).alias("s_a"), F.sum(rb).alias("s_b"), F.sum(ra * rb).alias("s_ab"),
+        F.sum(ra * ra).alias("s_aa"), F.sum(rb * rb).alias("s_bb"))
+    tops = rows.where("_place = 1")
+    for side in "ab":
+        half = half.join(tops.select(F.col(entity).alias(side), F.col(via).alias(f"_t{side}"), F.col("rating").alias(f"_r{side}"),
+                                     F.col("n_e").alias(f"n_{side}"), F.col("norm_e").alias(f"norm_{side}")), side)
+    for side, other in ("ab", "ba"):  # what the other gave to the value that this side left out
+        half = half.join(rows.select(F.col(entity).alias(other), F.col(via).alias(f"_t{side}"), F.col("rating").alias(f"_x{other}")),
+                         [other, f"_t{side}"], "left")
+    first = F.col("_xb").isNotNull()
+    second = F.col("_xa").isNotNull() & (F.col("_ta") != F.col("_tb"))
+
+    def added(name: str, one: Column, two: Column) -> Column:
+        return (F.col(name) + F.when(first, one).otherwise(0) + F.when(second, two).otherwise(0)).alias(name)
+
+    a1, b1, a2, b2 = F.col("_ra"), F.col("_xb"), F.col("_xa"), F.col("_rb")
+    whole = half.select("a", "b", "n_a", "n_b", "norm_a", "norm_b", added("n", F.lit(1), F.lit(1)), added("s_a", a1, a2),
+                        added("s_b", b1, b2), added("s_ab", a1 * b1, a2 * b2), added("s_aa", a1 * a1, a2 * a2),
+                        added("s_bb", b1 * b1, b2 * b2))
+    met = _both_orders(whole).select("a", "b", F.round(similarity, RANK_DIGITS).alias("similarity"), F.lit(1).alias("_met"))
+
+    best = [F.col(lone_order.replace("n_b", "n_e")).asc()] if lone_order else []
+    listed = top_k_per_key(rows.where(lone_where), via, [*best, F.col(entity).asc()], k + spare, "_r")
+    listed = listed.select(via, F.col(entity).alias("b"), F.col("n_e").alias("n_b"), "_r")
+    mine = rows.where(lone_where).select(via, F.col(entity).alias("a"), F.col("n_e").alias("n_a"))
+    alone = mine.join(listed, via).where("a != b").select(
+        "a", "b", F.round(lone, RANK_DIGITS).alias("similarity"), F.lit(0).alias("_met"))
+    each = met.unionByName(alone).groupBy("a", "b").agg(F.max_by("similarity", "_met").alias("similarity"))
+    found = stored(_top_pairs(each, k), "neighbours")
+
+    # The best that a rater outside the lists of an entity's values could reach.
+    ends = listed.where(F.col("_r") == k + spare).select(via, "n_b", F.col("b").alias("_end"))
+    unseen = (rows.select(via, F.col(entity).alias("a"), F.col("n_e").alias("n_a")).join(ends, via)
+              .select("a", F.struct(F.round(lone, RANK_DIGITS).alias("s"), (-F.col("_end")).alias("i")).alias("_could"))
+              .groupBy("a").agg(F.max("_could").alias("_could")))
+    last = found.where(F.col("rank") == k).select("a", F.struct(F.col("similarity").alias("s"), (-F.col("b")).alias("i")).alias("_last"))
+    beaten = stored(unseen.join(last, "a", "left").where("_last is null or _last < _could").select("a"), "open_neighbours")
+    if beaten.isEmpty():
+        return found
+    pairs = (rows.join(beaten.withColumnRenamed("a", entity), entity, "left_semi")
+             .select(via, F.col(entity).alias("a"), F.col("rating").alias("rating_a"), F.col("n_e").alias("n_a"), F.col("norm_e").alias("norm_a"))
+             .join(rows.select(via, F.col(entity).alias("b"), F.col("rating").alias("rating_b"), F.col("n_e").alias("n_b"),
+                               F.col("norm_e").alias("norm_b")), via).where("a != b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum(ra).alias("s_a"), F.sum(rb).alias("s_b"),
+                                    F.sum(ra * rb).alias("s_ab"), F.sum(ra * ra).alias("s_aa"), F.sum(rb * rb).alias("s_bb"),
+                                    *[F.first(c).alias(c) for c in ("n_a", "n_b", "norm_a", "norm_b")]))
+    full = _top_pairs(pairs.select("a", "b", F.round(similarity, RANK_DIGITS).alias("similarity")), k)
+    return found.join(beaten, "a", "left_anti").unionByName(full)
+
+
 def weighted_scores(contrib: DataFrame, exclude: DataFrame, target: str, item: str) -> DataFrame:
     """``sum(sim * rating) / sum(sim)`` per (target, item) that ``exclude`` does
     not hold; zero weight sums give no row.

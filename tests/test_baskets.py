@@ -66,6 +66,12 @@ def test_als_shapes(spark, small_dir):
 def test_als_explicit_held_out(spark, small_dir):
     from sparklab.plans.factorization import als_explicit_fit
     rows = als_explicit_fit(spark, small_dir).collect()
-    assert rows
-    mse = sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows)
+    rated = {tuple(r) for r in duckdb.sql(f"SELECT DISTINCT usrid, product_id FROM '{small_dir}/user_product.parquet' "
+                                          f"WHERE ordercount IS NOT NULL").fetchall()}
+    trained = rated - {(r.usrid, r.product_id) for r in rows}
+    buyers, products = {u for u, _ in trained}, {p for _, p in trained}
+    scored = [r for r in rows if r.prediction is not None]
+    assert {(r.usrid, r.product_id) for r in scored} == {
+        (r.usrid, r.product_id) for r in rows if r.usrid in buyers and r.product_id in products} != set()
+    mse = sum((r.rating - r.prediction) ** 2 for r in scored) / len(scored)
     assert all(r.mse == pytest.approx(mse) for r in rows)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from sparklab.operators import recommend as cf
 from sparklab.plans import recommend as plans
@@ -66,3 +67,27 @@ def test_unrated_pairs_are_all_kept(spark, tmp_path):
     spark.createDataFrame(rows, "usrid long, product_id long, ordercount long").write.parquet(str(tmp_path / "user_product.parquet"))
     got = {(r.usrid, r.product_id): r.prediction for r in als_unrated_pairs(spark, str(tmp_path), iterations=3).collect()}
     assert set(got) == {(1, 6), (3, 5), (1, 7)} and got[1, 6] is not None and got[3, 5] is None and got[1, 7] is None
+
+
+def test_pruned_neighbours_equal_all_pairs(spark):
+    """With short lists and ratings that disagree, so that lists run out."""
+    import random
+    draw = random.Random(1)
+    rows = {(u, draw.choice([1, 1, 1, 2, 2, 3, *range(4, 20)])): float(draw.choice([0, 1, 1, 9])) for u in range(60) for _ in range(4)}
+    ratings = spark.createDataFrame([(u, i, r) for (u, i), r in rows.items()], "usrid bigint, product_id bigint, rating double")
+    every = cf.pair_statistics(ratings, "usrid", "product_id")
+    lone = 1 / (F.col("n_a") * F.log10(F.col("n_b") + F.lit(10.0)))
+    for similarity, told in ((cf.damped_cosine(), (lone, "n_b", "rating > 0")), (cf.pearson(1.0), (F.lit(0.0),))):
+        for k, spare in ((2, 0), (3, 1), (50, 10)):
+            want = cf.nearest_neighbours(every, similarity, k).collect()
+            got = cf.nearest_by_shared(ratings, "usrid", "product_id", similarity, *told, k=k, spare=spare)
+            assert sorted(tuple(r) for r in got.select("a", "b", "similarity", "rank").collect()) == sorted(map(tuple, want))
+
+
+def test_one_product_shared_by_all(spark):
+    """20,000 buyers make 400 million pairs, of which 60 each are looked at."""
+    ratings = spark.range(20_000).selectExpr("id as usrid", "7L as product_id", "1.0D as rating")
+    lone = 1 / (F.col("n_a") * F.log10(F.col("n_b") + F.lit(10.0)))
+    found = cf.nearest_by_shared(ratings, "usrid", "product_id", cf.damped_cosine(), lone, "n_b", "rating > 0")
+    assert found.count() == 20_000 * 50
+    assert found.where("b > 50").isEmpty()
