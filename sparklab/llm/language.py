@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 #: Bytes that the network reads in one run; a longer text is several runs.
 WINDOW = 64
@@ -211,5 +212,5 @@ def identify(documents: DataFrame, model: ByteTagger | None, text_col: str = "te
                                   names=[*kept, "lang_pred", "score"])
 
     rows = documents.select(*kept, F.col(text_col).alias("_read"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{kinds}, lang_pred string, score double")
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], *added]))

@@ -84,12 +84,12 @@ class Mix:
 
     def __init__(self, documents: DataFrame, weights: Iterable[float] = (1.0,), amount: float = 1.0,
                  epochs: int = 1, block_words: int = 1024, id_col: str = "doc_id", source_col: str = "source",
-                 text_col: str = "text", carry: tuple[str, ...] = ()):
+                 text_col: str = "text"):
         spark, path = documents.sparkSession, work_dir(documents.sparkSession, "mix")
         self.epochs, self.block = epochs, block_words
-        rows = documents.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
-                                word_count(F.col(text_col)).alias("_size"), *[F.col(c).alias(f"_c_{c}") for c in carry])
-        slim = rows.select("_id", "_source", "_size")
+        self.given, self.key = documents, [F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
+                                           F.xxhash64(text_col).alias("_mark")]
+        slim = documents.select(*self.key, word_count(F.col(text_col)).alias("_size"))
         slim.write.parquet(f"{path}/sizes")
         slim = spark.read.schema(slim.schema).parquet(f"{path}/sizes")
         found = sorted(slim.groupBy("_source").agg(F.sum("_size").alias("size"), F.count(F.lit(1)).alias("n")).collect(),
@@ -112,12 +112,13 @@ class Mix:
                              .alias("_before"))
         run = (Window.partitionBy("_s", "_part").orderBy("_order", "_id", "_size")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        self.layout = (placed(rows if carry else slim)
+        self.layout = (placed(slim)
                        .withColumn("_ahead", F.sum("_size").over(run) - F.col("_size"))
                        .join(before, ["_s", "_part"])
                        .select("_s", (F.col("_before") + F.col("_ahead")).alias("_at"), F.col("_id").alias(id_col),
                                F.col("_source").alias(source_col), F.col("_size").alias("size"), "source_size",
-                               "target", "_words", *[F.col(f"_c_{c}").alias(c) for c in carry if c not in (id_col, source_col)]))
+                               "target", "_words", "_mark"))
+        self.source_col = source_col
         self.id_col = id_col
         shares = [t for t in targets]
         self.slots = sum(-(-round(t) // block_words) for t in targets)
@@ -149,16 +150,30 @@ class Mix:
 
     @property
     def taken(self) -> DataFrame:
-        used = self.blocks.groupBy("_s", "_at").agg(F.sum("n_words").alias("_taken"))
+        used = self.blocks.groupBy("_s", "_at").agg(F.sum("n_words").alias("_taken"), F.min("slot").alias("first_slot"))
         return (self.layout.join(used, ["_s", "_at"], "left")
                 .withColumn("taken", F.when(F.col("size") > 0, F.coalesce("_taken", F.lit(0))).otherwise(0).cast("bigint")))
 
     def documents(self) -> DataFrame:
-        """The carried columns of every document that the mix reads, a row for
-        each time, in the order of the slots that they begin in.  A document
-        in which its source's target ends is taken whole."""
-        rows = self.read().withColumn("_block", F.floor(F.col("_start") / self.block))
-        if self.schedule is not None:
-            rows = rows.join(self.schedule, ["_s", "_block"], "left")
-            rows = rows.sortWithinPartitions(F.coalesce("slot", F.lit(self.slots)), "_start")
-        return rows
+        """The rows of every document that the mix reads, one for each time,
+        in the order of the slots that they begin in over the whole table.  A
+        document in which its source's target ends is taken whole.
+
+        Slots are worked out without the texts, which meet them in one shuffle
+        by id, source and text; a second one puts them in order.  Equal rows
+        are numbered on both sides, so each gets slots of its own."""
+        if self.schedule is None:
+            return self.given.limit(0)
+        late = F.lit(self.slots) + F.col("_block") * self.sources + F.col("_s")
+        read = (self.read().withColumn("_block", F.floor(F.col("_start") / self.block)).join(self.schedule, ["_s", "_block"], "left")
+                .groupBy("_s", "_at", F.col(self.id_col).alias("_id"), F.col(self.source_col).alias("_source"), "_mark")
+                .agg(F.collect_list(F.struct(F.coalesce("slot", late).alias("slot"), F.col("_start").alias("at"))).alias("_slots")))
+        texts = self.given.select(*self.key, F.lit(None).cast(read.schema["_slots"].dataType).alias("_slots"),
+                                  F.struct(*self.given.columns).alias("_row"))
+        key = ["_id", "_source", "_mark"]
+        both = (texts.unionByName(read.select(*key, "_slots", F.lit(None).cast(texts.schema["_row"].dataType).alias("_row")))
+                .withColumn("_text", F.col("_row").isNotNull()).repartition(*key))
+        both = both.withColumn("_copy", F.row_number().over(Window.partitionBy(*key, "_text").orderBy("_text")))
+        found = both.withColumn("_slots", F.max("_slots").over(Window.partitionBy(*key, "_copy")))
+        rows = found.where("_text").select("_row", F.explode("_slots").alias("_slot"))
+        return rows.repartitionByRange("_slot").sortWithinPartitions("_slot").select("_row.*")

@@ -10,6 +10,7 @@ it reads; a bounded pool of pieces waits between batches."""
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ class Encoder:
 
     #: How such a tokenizer cuts a text before it merges bytes.
     PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+    #: The fast encoder gives up on some longer runs of blanks; the tokenizer's own library reads these texts.
+    BLANKS = 100_000
 
     def __init__(self, path: str):
         import tiktoken
@@ -40,8 +43,14 @@ class Encoder:
         ranks = {bytes(map(byte.__getitem__, token)): number for token, number in content["model"]["vocab"].items()
                  if token not in special}
         self.coding = tiktoken.Encoding("texts", pat_str=self.PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self.path, self.slow = path, None
 
     def ids(self, text: str) -> bytes:
+        if len(text) >= self.BLANKS and re.search(rf"\s{{{self.BLANKS}}}", text):
+            if self.slow is None:
+                from tokenizers import Tokenizer
+                self.slow = Tokenizer.from_file(self.path)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return self.coding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 

@@ -33,9 +33,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times
     the corpus, with the sources weighted 3, 1, 2, 3, 1, 2, ... and read twice
-    at most."""
+    at most, and the slot of the schedule in which the first of them stand."""
     mix = Mix(_table(spark, data_dir, "documents"), weights=(3, 1, 2), amount=1.5, epochs=2)
-    return mix.taken.select("doc_id", "size", "source_size", "target", "taken")
+    return mix.taken.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
