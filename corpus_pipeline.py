@@ -17,7 +17,16 @@ from sparklab.llm import language, personal
 from sparklab.llm.mixing import Mix
 from sparklab.llm.packing import pack_texts
 from sparklab.llm.similarity import near_duplicates
-from sparklab.session import table_path, work_dir
+from sparklab.session import stored, table_path, work_dir
+
+
+#: Columns that the stages read or set; they keep all others as they are, whatever their names.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """Other columns under names that no stage uses."""
+    return docs.toDF(*[c if c in COLUMNS else f"_column_{i}" for i, c in enumerate(docs.columns)])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,38 +35,40 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     model = language.train(docs)
     if model is None:
         return docs
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    rows = _apart(docs)
+    found = language.identify(rows, model).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80% of
     its five-word shingles, and one of rows with the same id and text.
     Documents without an id stay."""
-    kept = near_duplicates(docs).where("kept").select("doc_id", F.lit(True).alias("_kept")).distinct()
+    rows = _apart(docs)
+    kept = near_duplicates(rows).where("kept").select("doc_id", F.lit(True).alias("_kept")).distinct()
     same = Window.partitionBy("doc_id", "_mark").orderBy("_mark")
-    rows = (docs.join(kept, "doc_id", "left").where("_kept or doc_id is null").withColumn("_mark", F.xxhash64("text"))
-            .withColumn("_copy", F.row_number().over(same)))
-    return rows.where("_copy = 1 or doc_id is null").select(*docs.columns)
+    chosen = (rows.join(kept, "doc_id", "left").where("_kept or doc_id is null").withColumn("_mark", F.xxhash64("text"))
+              .withColumn("_copy", F.row_number().over(same)))
+    return chosen.where("_copy = 1 or doc_id is null").select(*rows.columns).toDF(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, such as ``[EMAIL]``."""
-    path = work_dir(spark, "proposed")
-    rows = personal.propose(docs)
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
-    rows = rows.withColumn("_found", personal.learn_spans(rows).spans())
-    rows = rows.withColumn("text", F.when(F.size("_found") > 0, personal.redact("text", "_found")).otherwise(F.col("text")))
-    return rows.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    """Replace personal data in the texts by its kind, such as ``[EMAIL]``.  A
+    null text stays null."""
+    rows = _apart(docs)
+    proposed = personal.propose(rows)
+    model = personal.learn_spans(stored(proposed.select("_spans"), "proposed"))
+    found = proposed.withColumn("_found", model.spans())
+    found = found.withColumn("text", F.when(F.size("_found") > 0, personal.redact("text", "_found")).otherwise(F.col("text")))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*rows.columns).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One and a half times the words that there are, with the sources weighted
     3, 1, 2, 3, ...; none is read more than twice.  A larger mix leaves fewer
-    words of a large source unread.  A document read twice is two rows."""
-    mix = Mix(docs, weights=(3, 1, 2), amount=1.5, epochs=2, carry=tuple(docs.columns))
-    return mix.documents().select(*docs.columns)
+    words of a large source unread.  A document read twice is two rows; texts
+    without words are never read."""
+    return Mix(docs, weights=(3, 1, 2), amount=1.5, epochs=2).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
