@@ -3,11 +3,15 @@ expansion and seeded, partition-independent splits."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ranking import ordered_index
+
 _TWO_32 = 4294967296.0
 
 
@@ -27,6 +31,24 @@ def seeded_split(df: DataFrame, key: str, seed: int, train_fraction: float) -> t
             flagged.where(F.col("_u") >= train_fraction).drop("_u"))
 
 
+def stratified_sample(df: DataFrame, key: str, stratum: str, fractions: dict[str, float], seed: int = 0) -> DataFrame:
+    """Exactly ``ceil(fraction * n)`` of the ``n`` rows of each stratum, those
+    with the smallest MD5 digest of ``seed:key``; other strata are left out.
+
+    The draw depends on nothing else, and a larger fraction keeps all rows of
+    a smaller one.  Rows are ranked over the whole sorted table, so a stratum
+    with nearly all of them is no single task."""
+    rows = df.where(F.col(stratum).isin(*fractions)).withColumn("_digest", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))))
+    sizes = {r[0]: r[1] for r in rows.groupBy(stratum).count().collect()}
+    drawn, start = F.lit(False), 0
+    for name in sorted(sizes, key=str.encode):
+        wanted = math.ceil(Fraction(str(fractions[name])) * sizes[name])
+        drawn = drawn | F.col("_place").between(start, start + wanted - 1)
+        start += sizes[name]
+    ranked = ordered_index(rows, [F.col(stratum).asc(), F.col("_digest").asc(), F.col(key).asc()], "_place")
+    return ranked.where(drawn).select(*df.columns)
+
+
 def fold_of(seed: int, key: Column, k: int) -> Column:
     return F.floor(key_uniform(seed, "fold", key) * k).cast("int")
 

@@ -13,7 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import stored, work_dir
+from .pairs import pairs_within_key
 
 
 def build_vertices(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
@@ -80,6 +81,28 @@ def subgraph(vertices: DataFrame, edges: DataFrame, keep, id_col: str = "id",
     return kept, e.select(*edges.columns)
 
 
+def triangles(vertex_ids: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each vertex's number of neighbours in either direction, the triangles
+    through it and its clustering coefficient (null below two neighbours).
+
+    Every edge belongs to its end with fewer neighbours, so even a hub has few
+    edges of its own: at most the square root of twice their number.  Two of
+    them that a third edge closes are a triangle, found once."""
+    a, b = F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")
+    sides = stored(edges.where(F.col(src) != F.col(dst)).select(a, b).distinct(), "sides")
+    degree = stored(sides.select(F.explode(F.array("a", "b")).alias(id_col)).groupBy(id_col)
+                    .agg(F.count(F.lit(1)).alias("neighbours")), "neighbours")
+    ends = [degree.select(F.col(id_col).alias(c), F.struct("neighbours", F.col(id_col).alias("id")).alias(f"_{c}")) for c in "ab"]
+    low, high = F.least("_a", "_b"), F.greatest("_a", "_b")
+    owned = sides.join(ends[0], "a").join(ends[1], "b").select(low["id"].alias("low"), high["id"].alias("far"))
+    corners = pairs_within_key(owned, "low", "far", []).select("low", F.col("far_a").alias("a"), F.col("far_b").alias("b"))
+    found = (corners.join(sides, ["a", "b"]).select(F.explode(F.array("low", "a", "b")).alias(id_col))
+             .groupBy(id_col).agg(F.count(F.lit(1)).alias("triangles")))
+    every = vertex_ids.select(id_col).join(degree, id_col, "left").join(found, id_col, "left").fillna(0, ["neighbours", "triangles"])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return every.withColumn("clustering", F.when(pairs > 0, F.col("triangles") / pairs))
+
+
 class _Rounds:
     """Per-round state of an iterative job, written once per round as a
     small table under a fresh folder in the shared checkpoint root and read

@@ -44,6 +44,20 @@ def bottom_k_map(df: DataFrame, key: str, map_key: str, map_value: str, k: int,
         F.transform(entries, lambda e: F.struct(e[map_key], e[map_value]))).alias(out_col))
 
 
+def list_parts(df: DataFrame, key: str, value: str, size: int = 1000, part_col: str = "part") -> DataFrame:
+    """Each key's values in ascending order, as lists of at most ``size``
+    values numbered from 0 in ``part_col``.
+
+    Rows are numbered over the whole sorted table and lists end at multiples
+    of ``size``, so a key's first list can be short, and a key with a third of
+    all rows is spread over many tasks."""
+    block = F.floor(F.col("_i") / size)
+    lists = (ordered_index(df.select(key, value), [F.col(key).asc(), F.col(value).asc()], "_i")
+             .groupBy(key, block.alias("_block")).agg(F.sort_array(F.collect_list(value)).alias(value)))
+    number = F.row_number().over(Window.partitionBy(key).orderBy("_block")) - 1
+    return lists.select(key, number.alias(part_col), value)
+
+
 def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
                   running: Sequence[str] = (), prefix: str = "cum_") -> DataFrame:
     """Add a gap-free 0-based position under a total ``order`` and inclusive

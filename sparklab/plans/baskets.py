@@ -45,6 +45,25 @@ def basket_association_rules(spark: SparkSession, data_dir: str, min_support: fl
                         "confidence", "lift")
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each basket ``(basket_id, items)`` lacks by the rules
+    ``(antecedent, consequent, confidence)`` whose antecedent it holds: the
+    item, the highest confidence and the number of such rules.
+
+    A rule meets only baskets with the first item of its antecedent, so each
+    basket meets it once at most."""
+    anchored = rules.select(F.col("antecedent")[0].alias("_item"), "antecedent", F.col("consequent").alias("item"), "confidence")
+    met = baskets.select("basket_id", "items", F.explode("items").alias("_item")).join(anchored, "_item")
+    fits = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("item"))
+    return met.where(fits).groupBy("basket_id", "item").agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+
+
+def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that the association rules predict for each basket that lacks them."""
+    return suggest_items(_baskets(spark, data_dir), basket_association_rules(spark, data_dir))
+
+
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many baskets hold each unordered item pair.  Each item meets those
     after it in its basket as rows of their own, counted map-side first."""

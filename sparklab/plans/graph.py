@@ -116,6 +116,22 @@ def wiki_shortest_paths(spark: SparkSession, data_dir: str, source: int = 1) ->
     return g.shortest_paths(v.select(ID), links, source, ID, "src_id", "dst_id", "weight")
 
 
+def wiki_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each article's surroundings are linked."""
+    v, links = _vertices(spark, data_dir)
+    return g.triangles(v, links, ID, "src_id", "dst_id")
+
+
+WIKI_TRIANGLES_SQL = """
+WITH v AS (SELECT article_id FROM wiki_articles UNION SELECT src_id FROM wiki_links UNION SELECT dst_id FROM wiki_links),
+e AS (SELECT src_id AS a, dst_id AS b FROM wiki_links WHERE src_id <> dst_id
+      UNION SELECT dst_id, src_id FROM wiki_links WHERE src_id <> dst_id),
+d AS (SELECT a, count(*) AS n FROM e GROUP BY 1),
+t AS (SELECT x.a, count(*) AS n FROM e x JOIN e y ON y.a = x.a AND y.b > x.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY 1)
+SELECT article_id, coalesce(d.n, 0) AS neighbours, coalesce(t.n, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM v LEFT JOIN d ON d.a = article_id LEFT JOIN t ON t.a = article_id"""
+
 _VERTICES_SQL = """
 WITH ends AS (SELECT src_id AS id FROM wiki_links UNION SELECT dst_id FROM wiki_links),
 v AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.layout import cluster_by_hash, cluster_by_range
-from ..operators.ranking import top_k
+from ..operators.ranking import list_parts, top_k
 from ..session import work_dir
 from ..sources.tables import read_table, write_parquet
 
@@ -26,6 +26,13 @@ def user_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("products").alias("n_products"))
 
 
+def user_product_list_parts(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """The same lists in numbered parts of at most ``size`` products, for
+    buyers with more products than one row should hold."""
+    pairs = read_table(spark, data_dir, "user_product").select("usrid", F.col("product_id").alias("products")).distinct()
+    return list_parts(pairs, "usrid", "products", size)
+
+
 def buyers_by_row_count(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` buyers with the most raw rows and their share of the table."""
     up = read_table(spark, data_dir, "user_product")
@@ -73,10 +80,11 @@ def user_product_range_layout(spark: SparkSession, data_dir: str, n: int = 8) ->
 
 
 def user_product_parquet_sql(spark: SparkSession, data_dir: str, low: int = 13, high: int = 19,
-                             mode: str = "errorifexists") -> DataFrame:
-    """Store the order counts as a Parquet folder, then select mid-range
-    counts with SQL straight over the folder path."""
-    path = work_dir(spark, "user_product_parquet")
+                             mode: str = "errorifexists", path: str | None = None) -> DataFrame:
+    """Store the order counts as a Parquet folder, ``path`` in save mode
+    ``mode`` or by default a fresh one, then select mid-range counts with SQL
+    straight over the folder path."""
+    path = path or work_dir(spark, "user_product_parquet")
     write_parquet(read_table(spark, data_dir, "user_product"), path, mode)
     return spark.sql(
         "SELECT usrid, product_id, ordercount FROM parquet.`{p}` "
@@ -89,6 +97,13 @@ SELECT usrid, list_sort(list(DISTINCT product_id)) AS products,
        count(DISTINCT product_id)::INTEGER AS n_products
 FROM user_product GROUP BY usrid"""
 
+USER_PRODUCT_LIST_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT usrid, product_id FROM user_product),
+i AS (SELECT *, (row_number() OVER (ORDER BY usrid, product_id) - 1) // 1000 AS block FROM p)
+SELECT usrid, (row_number() OVER (PARTITION BY usrid ORDER BY block) - 1)::INTEGER AS part,
+       list(product_id ORDER BY product_id) AS products
+FROM i GROUP BY usrid, block"""
+
 BUYERS_BY_ROW_COUNT_SQL = """
 SELECT usrid, n_rows, n_rows / (SELECT count(*) FROM user_product) AS share, rank::INTEGER AS rank
 FROM (SELECT usrid, count(*) AS n_rows,

@@ -10,20 +10,19 @@ from ..functions.hashing import string_hash32
 from ..session import work_dir
 from ..sources import parsers
 from ..sources.tables import read_table
-from ..sources.text import read_csv, write_csv
+from ..sources.text import read_csv, read_lines, write_csv, write_text
 
 
-def _quarantine(rejected: DataFrame, name: str) -> str:
-    path = work_dir(rejected.sparkSession, name)
-    rejected.write.parquet(path)
-    return path
+def _quarantine(rejected: DataFrame, name: str, path: str | None) -> None:
+    """Write rejected rows as they are to a new folder, ``path`` if given."""
+    rejected.write.parquet(path or work_dir(rejected.sparkSession, name))
 
 
-def score_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lines_parse(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
     """Labels and the first three scores of each match-scoring line; lines
-    that do not parse are written to a quarantine folder."""
+    that do not parse are written to ``rejected_path`` (by default a fresh folder)."""
     accepted, rejected = parsers.parse_score_lines(read_table(spark, data_dir, "score_lines"))
-    _quarantine(rejected, "score_lines_rejected")
+    _quarantine(rejected, "score_lines_rejected", rejected_path)
     return accepted
 
 
@@ -52,18 +51,19 @@ def libsvm_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("label", "size", "indices", "values")
 
 
-def lpsa_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def lpsa_parse(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
     """Labelled dense points from ``label,f1 ... f8`` lines; bad lines are
-    quarantined."""
+    written to ``rejected_path`` (by default a fresh folder)."""
     accepted, rejected = parsers.parse_lpsa_lines(read_table(spark, data_dir, "lpsa_points"))
-    _quarantine(rejected, "lpsa_points_rejected")
+    _quarantine(rejected, "lpsa_points_rejected", rejected_path)
     return accepted
 
 
-def entry_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed entity records from JSON bodies; invalid bodies are quarantined."""
+def entry_json_parse(spark: SparkSession, data_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Typed entity records from JSON bodies; invalid bodies are
+    written to ``rejected_path`` (by default a fresh folder)."""
     accepted, rejected = parsers.parse_entry_json(read_table(spark, data_dir, "entry_records"))
-    _quarantine(rejected, "entry_records_rejected")
+    _quarantine(rejected, "entry_records_rejected", rejected_path)
     return accepted
 
 
@@ -92,6 +92,14 @@ CREATE OR REPLACE TEMPORARY FUNCTION passenger_title(name STRING) RETURNS STRING
 RETURN nullif(trim(regexp_extract(name, r'(?s)^.*?, ([^.]*[.])', 1)), '')"""
 
 
+def vector_lines_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the embeddings as plain lines of numbers to ``path`` (by default
+    a fresh folder) and read the folder back as vectors."""
+    path = path or work_dir(spark, "vector_lines")
+    write_text(parsers.format_vectors(read_table(spark, data_dir, "embeddings"), "embedding"), path)
+    return parsers.parse_vectors(read_lines(spark, [path]))
+
+
 def passenger_title_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the title function by name and count passengers per title
     in SQL; the title is null when either mark is missing."""

@@ -21,6 +21,7 @@ from ..operators import matrix as mx
 from ..operators.features import seeded_split
 from ..operators.models import probability_of, save_and_reload, with_vector
 from ..operators.svm import fit_l1_svm
+from ..operators.tiles import multiply_tiles, to_tiles, transpose_tiles
 from ..session import stored, work_dir
 from ..sources.parsers import dense_from_sparse, parse_libsvm_lines
 from ..sources.tables import read_table, save_table
@@ -68,6 +69,15 @@ def points_entries_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
                        "values")
 
 
+def points_tile_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transposed point matrix times itself, on tiles: for each pair of
+    dimensions the sum of their products over all points."""
+    matrix = to_tiles(_entries(spark, data_dir))
+    product = multiply_tiles(transpose_tiles(matrix), matrix)
+    return product.select(F.col("i").cast("int").alias("dim_a"), F.col("j").cast("int").alias("dim_b"),
+                          F.col("value").alias("product"))
+
+
 def points_matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point times the fixed 20 x 3 matrix ``B[d][c] = (d mod 3 == c)``."""
     b = [[1.0 if d % 3 == c else 0.0 for c in range(3)] for d in range(DIMS)]
@@ -279,6 +289,10 @@ POINTS_ENTRIES_TRANSPOSED_SQL = _ENTRIES_SQL + """
 SELECT j::INTEGER AS dim, list(i ORDER BY i) AS point_ids, list(value ORDER BY i) AS "values"
 FROM nz GROUP BY j"""
 
+POINTS_TILE_PRODUCTS_SQL = _ENTRIES_SQL + """
+SELECT a.j AS dim_a, b.j AS dim_b, sum(a.value * b.value) AS product
+FROM nz a JOIN nz b ON a.i = b.i GROUP BY 1, 2 HAVING sum(a.value * b.value) <> 0"""
+
 POINTS_MATRIX_MULTIPLY_SQL = _ENTRIES_SQL + """
 SELECT k.point_id,
        [coalesce(sum(value) FILTER (WHERE j % 3 = 0), 0), coalesce(sum(value) FILTER (WHERE j % 3 = 1), 0),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_words, space_words
-from ..operators.features import fold_of, seeded_split
+from ..operators.features import fold_of, seeded_split, stratified_sample
 from ..operators.models import probability_of, save_and_reload
 from ..operators.ranking import ordered_index, top_k
 from ..session import checkpoint_root, work_dir
@@ -155,6 +155,14 @@ def sms_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.transform(indexer.transform(msgs)).select("msg_id", "label", "label_index", "restored")
 
 
+def sms_balanced_sample(spark: SparkSession, data_dir: str, fractions: dict[str, float] | None = None,
+                        seed: int = 0) -> DataFrame:
+    """About as much ham as spam to train on: a fraction of each label, by
+    default an eighth of the ham and all spam."""
+    messages = _messages(spark, data_dir).select("msg_id", "label", "message")
+    return stratified_sample(messages, "msg_id", "label", fractions or {"ham": 0.125, "spam": 1.0}, seed)
+
+
 def sms_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free 0-based row numbers in msg_id order, without a single
     partition."""
@@ -297,6 +305,13 @@ SELECT cls.label, v.word,
        ln(coalesce(c.c, 0) + 1) - ln(coalesce(tot.tot, 0) + (SELECT count(*) FROM v)) AS log_prob
 FROM cls CROSS JOIN v LEFT JOIN c ON c.label = cls.label AND c.word = v.word LEFT JOIN tot ON tot.label = cls.label"""
 
+SMS_BALANCED_SAMPLE_SQL = """
+SELECT msg_id, label, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('0:' || msg_id), msg_id) AS place,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM sms_messages WHERE label IN ('ham', 'spam'))
+WHERE place <= CASE label WHEN 'ham' THEN ceil(n / 8) ELSE n END"""
+
 SMS_ROW_INDEX_SQL = """
 SELECT msg_id, (row_number() OVER (ORDER BY msg_id) - 1)::BIGINT AS row_index FROM sms_messages"""
 

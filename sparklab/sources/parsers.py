@@ -108,6 +108,22 @@ def parse_labeled_points(df: DataFrame, text_col: str = "value") -> DataFrame:
         F.col("_n")[0].alias("label"), F.slice("_n", F.lit(2), F.size("_n")).alias("features"))
 
 
+def format_vectors(df: DataFrame, vector_col: str) -> DataFrame:
+    """Vectors as lines of their numbers alone, single spaces between; rows
+    that are null or empty, or hold a null or a number that isn't finite, are
+    skipped.  No digit is lost."""
+    numbers = F.col(vector_col).cast("array<double>")
+    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return df.where((F.size(numbers) > 0) & finite).select(
+        F.array_join(F.transform(numbers, lambda x: x.cast("string")), " ").alias("value"))
+
+
+def parse_vectors(df: DataFrame, text_col: str = "value") -> DataFrame:
+    """Lines of numbers, without a label, to ``features``; blank lines are skipped."""
+    text = F.trim(text_col)
+    return df.where(text != "").select(F.split(text, " +").cast("array<double>").alias("features"))
+
+
 def parse_entry_json(df: DataFrame, id_col: str = "record_id", body_col: str = "body",
                      ddl: str = ENTRY_DDL) -> tuple[DataFrame, DataFrame]:
     """JSON objects to typed columns bound by name (a string map included);

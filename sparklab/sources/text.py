@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def split_paths(paths: str | Sequence[str]) -> list[str]:
@@ -26,14 +27,22 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return out
 
 
-#: Every field is quoted, so blanks, line breaks and empty texts survive; a
-#: text that is itself the null mark reads as null.
+#: Every field is quoted, so blanks, line breaks and empty texts survive.
 _CSV = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False}
 
 
+def _null_marks(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Texts that could be taken for the null mark, changed."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.when(F.col(f"`{name}`").rlike(pattern), change(F.col(f"`{name}`"))).otherwise(F.col(f"`{name}`"))
+                           for name in texts})
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header line and quoted fields; nulls are written as ``\\N``."""
+    """CSV with a header line and quoted fields; nulls are written as ``\\N``,
+    and a text that is one itself with a further backslash."""
+    df = _null_marks(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c))
     df.write.mode(mode).options(**_CSV, quoteAll=True).csv(path)
 
 
@@ -43,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
     reader = spark.read.options(**_CSV, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    return _null_marks(reader.csv(path), r"^\\{2,}N\z", lambda c: c.substr(F.lit(2), F.char_length(c)))
 
 
 def write_text(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:

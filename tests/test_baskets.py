@@ -75,3 +75,25 @@ def test_als_explicit_held_out(spark, small_dir):
         (r.usrid, r.product_id) for r in rows if r.usrid in buyers and r.product_id in products} != set()
     mse = sum((r.rating - r.prediction) ** 2 for r in scored) / len(scored)
     assert all(r.mse == pytest.approx(mse) for r in rows)
+
+
+def test_suggestions_follow_the_rules(spark):
+    from sparklab.plans.baskets import suggest_items
+    baskets = [(1, ["a", "b"]), (2, ["b", "a", "c"]), (3, []), (4, ["a"]), (5, ["d", "b"])]
+    rules = [(["a", "b"], "c", 0.9), (["b"], "c", 0.8), (["a"], "d", 0.85), (["c"], "a", 1.0)]
+    got = suggest_items(spark.createDataFrame(baskets, "basket_id bigint, items array<string>"),
+                        spark.createDataFrame(rules, "antecedent array<string>, consequent string, confidence double"))
+    want = {}
+    for key, items in baskets:
+        for needs, item, confidence in rules:
+            if set(needs) <= set(items) and item not in items:
+                best, n = want.get((key, item), (0, 0))
+                want[key, item] = (max(best, confidence), n + 1)
+    assert {(r.basket_id, r.item): (r.confidence, r.rules) for r in got.collect()} == want
+
+
+def test_suggested_items_are_new_to_their_basket(spark, small_dir):
+    from sparklab.plans.baskets import _baskets, basket_suggestions
+    items = {r.basket_id: set(r["items"]) for r in _baskets(spark, small_dir).collect()}
+    rows = basket_suggestions(spark, small_dir).collect()
+    assert rows and all(r.item not in items[r.basket_id] and r.confidence >= 0.8 and r.rules >= 1 for r in rows)

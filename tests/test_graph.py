@@ -19,6 +19,7 @@ CASES = [
     (plans.wiki_titled_subgraph, plans.WIKI_TITLED_SUBGRAPH_SQL),
     (plans.wiki_balanced_vertices, plans.WIKI_BALANCED_VERTICES_SQL),
     (plans.wiki_strongest_in_neighbour, plans.WIKI_STRONGEST_IN_NEIGHBOUR_SQL),
+    (plans.wiki_triangles, plans.WIKI_TRIANGLES_SQL),
 ]
 
 

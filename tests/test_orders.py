@@ -11,6 +11,7 @@ from .oracle import assert_same
 
 CASES = [
     (orders.user_product_lists, orders.USER_PRODUCT_LISTS_SQL),
+    (orders.user_product_list_parts, orders.USER_PRODUCT_LIST_PARTS_SQL),
     (orders.buyers_by_row_count, orders.BUYERS_BY_ROW_COUNT_SQL),
     (orders.duplicate_rows, orders.DUPLICATE_ROWS_SQL),
     (orders.bucket_max_sum, orders.BUCKET_MAX_SUM_SQL),
@@ -100,3 +101,20 @@ def test_bottom_products_map(spark, small_dir):
     assert set(got) == set(by_user)
     for u, items in by_user.items():
         assert got[u] == {p: r for r, p in sorted(items)[:2]}
+
+
+def test_a_buyer_of_most_products_has_many_short_lists(spark):
+    from sparklab.operators.ranking import list_parts
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, 1L, id) as buyer", "id as product")
+    parts = list_parts(rows, "buyer", "product", 100).where("buyer = 1").orderBy("part").collect()
+    assert [r.part for r in parts] == list(range(len(parts))) and max(len(r.product) for r in parts) <= 100
+    assert [p for r in parts for p in r.product] == sorted([*range(0, 5000, 3), 1])
+
+
+def test_parquet_folder_takes_all_save_modes(spark, small_dir, tmp_path):
+    path, n = str(tmp_path / "counts"), spark.read.parquet(f"{small_dir}/user_product.parquet").count()
+    for mode, times in (("errorifexists", 1), ("append", 2), ("ignore", 2), ("overwrite", 1)):
+        orders.user_product_parquet_sql(spark, small_dir, mode=mode, path=path)
+        assert spark.read.parquet(path).count() == times * n
+    with pytest.raises(Exception, match="already exists"):
+        orders.user_product_parquet_sql(spark, small_dir, path=path)

@@ -81,3 +81,28 @@ def test_titles_need_both_marks(spark):
     names = ["Doe, Dr. Jo", "no marks", "Doe, no dot", "A. B", "Doe,  the Hon. X, Y. Z", None, ""]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     assert [r.t for r in df.selectExpr("passenger_title(name) as t").collect()] == ["Dr.", None, None, None, "the Hon.", None, None]
+
+
+def test_csv_keeps_texts_that_look_like_the_null_mark(spark, tmp_path):
+    from sparklab.sources.text import read_csv, write_csv
+    texts = [None, "", "N", "\\N", "\\\\N", "\\N\n", " \\N", "a\nb"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    write_csv(rows, str(tmp_path / "csv"))
+    assert [r.text for r in read_csv(spark, str(tmp_path / "csv"), rows.schema).orderBy("id").collect()] == texts
+
+
+def test_vector_lines(spark, odd_dir, tmp_path):
+    from collections import Counter
+    import math
+    rows = spark.read.parquet(f"{odd_dir}/embeddings.parquet").collect()
+    want = Counter(tuple(r.embedding) for r in rows if r.embedding and all(x is not None and math.isfinite(x) for x in r.embedding))
+    path = str(tmp_path / "vectors")
+    assert Counter(tuple(r.features) for r in parsing.vector_lines_roundtrip(spark, odd_dir, path).collect()) == want
+    assert all(set(r.value) <= set("0123456789.-E ") for r in spark.read.text(path).collect())
+
+
+def test_rejected_rows_are_written_where_asked(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/score_lines.parquet")
+    accepted = parsing.score_lines_parse(spark, odd_dir, str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert rejected.columns == ["line_id", "line"] and rejected.count() == lines.count() - accepted.count() > 0

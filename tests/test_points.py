@@ -10,6 +10,7 @@ CASES = [
     (plans.points_matrix_shape, plans.POINTS_MATRIX_SHAPE_SQL),
     (plans.points_entries_transposed, plans.POINTS_ENTRIES_TRANSPOSED_SQL),
     (plans.points_matrix_multiply, plans.POINTS_MATRIX_MULTIPLY_SQL),
+    (plans.points_tile_products, plans.POINTS_TILE_PRODUCTS_SQL),
     (plans.points_column_similarities, plans.POINTS_COLUMN_SIMILARITIES_SQL),
 ]
 
@@ -159,3 +160,25 @@ def test_variance_of_large_close_values(spark):
     got = {r.dim: r for r in column_stats(entries, 4, 3).collect()}
     assert got[0].variance == pytest.approx(1 / 3) and got[0]["mean"] == 1e8 + 0.5
     assert (got[1].variance, got[1]["mean"], got[2].variance) == pytest.approx((2.25, 0.75, 0.0))
+
+
+def test_tiles_match_numpy(spark):
+    from sparklab.operators.tiles import from_tiles, multiply_tiles, to_tiles, transpose_tiles
+    draw = np.random.default_rng(6)
+    a = np.where(draw.random((23, 9)) < 0.4, draw.integers(1, 9, (23, 9)), 0).astype(float)
+    b = np.where(draw.random((9, 31)) < 0.4, draw.integers(1, 9, (9, 31)), 0).astype(float)
+
+    def tiled(m):
+        return to_tiles(spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))],
+                                              "i bigint, j bigint, value double"), 4)
+
+    def plain(entries, shape):
+        out = np.zeros(shape)
+        for r in entries.collect():
+            assert out[r.i, r.j] == 0
+            out[r.i, r.j] = r.value
+        return out
+
+    assert max(len(r.value) for r in tiled(a).collect()) <= 16
+    assert (plain(from_tiles(transpose_tiles(tiled(a)), 4), (9, 23)) == a.T).all()
+    assert (plain(multiply_tiles(tiled(a), tiled(b), 4), (23, 31)) == a @ b).all()

@@ -11,6 +11,7 @@ CASES = [
     (plans.sms_tf_idf, plans.SMS_TF_IDF_SQL),
     (plans.sms_naive_bayes, plans.SMS_NAIVE_BAYES_SQL),
     (plans.sms_row_index, plans.SMS_ROW_INDEX_SQL),
+    (plans.sms_balanced_sample, plans.SMS_BALANCED_SAMPLE_SQL),
 ]
 
 
