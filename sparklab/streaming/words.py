@@ -24,7 +24,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """A streaming read of a folder, or of one file through a one-file glob
     (the file source would otherwise treat a file path as a partition
     root)."""
-    if os.path.isfile(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
@@ -87,10 +88,10 @@ def running_word_counts(lines: DataFrame, sink: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_running_word_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest emitted count of every word."""
-    return (spark.read.parquet(sink).groupBy("word")
-            .agg(F.max_by("count", "epoch").alias("count")))
+def read_running_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The count of every word after the last finished batch, from the state
+    in the stream's checkpoint; past batches are not read."""
+    return spark.read.format("statestore").load(checkpoint).select("key.word", "value.count")
 
 
 def changed_word_counts(lines: DataFrame, sink: str, checkpoint: str,

@@ -26,11 +26,11 @@ def test_running_counts_survive_restart(spark, small_dir, tmp_path):
     src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
     lines.where(F.col("line_id") % 2 == 0).write.parquet(src + "/part=0")
     words.running_word_counts(words.stream_source(spark, src, lines.schema), sink, ck).awaitTermination()
-    first = {r.word: r["count"] for r in words.read_running_word_counts(spark, sink).collect()}
+    first = {r.word: r["count"] for r in words.read_running_word_counts(spark, ck).collect()}
     lines.where(F.col("line_id") % 2 == 1).write.parquet(src + "/part=1")
     words.running_word_counts(words.stream_source(spark, src, lines.schema), sink, ck).awaitTermination()
     words.running_word_counts(words.stream_source(spark, src, lines.schema), sink, ck).awaitTermination()
-    got = words.read_running_word_counts(spark, sink)
+    got = words.read_running_word_counts(spark, ck)
     assert_same(got, words.RUNNING_WORD_COUNTS_SQL, small_dir)
     assert first and all(first[w] <= c for w, c in ((r.word, r["count"]) for r in got.collect()) if w in first)
 
