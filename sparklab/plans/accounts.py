@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_long_id, string_hash32
 from ..functions.text import WHOLE, as_double, as_int, is_null_token
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.parsers import split_accepted
 from ..sources.tables import read_table, save_table, write_parquet
 
@@ -85,36 +85,65 @@ def load_user_map_table(spark: SparkSession, data_dir: str, table: str | None =
     return spark.table(qualified)
 
 
-def export_ratings(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "errorifexists",
-                   account_table: str = "account_dictionary", rejected_table: str = "export_rejected_rows") -> DataFrame:
-    """The text export as numeric order counts, one row per account and product.
-
-    Rows without a numeric product, or with an order count that is neither a
-    number nor missing, go unchanged to ``rejected_table``; ``account_table``
-    keeps each id's account name.  The counts are written to ``path`` in the
-    save mode ``mode``, by default to a new folder under the checkpoint folder.
-    The rows returned are those of this load only."""
+def read_ratings(export: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(user_log_acct, usrid, product_id, ordercount)``, one row per account
+    and product, and the rows that can't be read, unchanged: those without a
+    numeric product, or with an order count that is neither a number nor
+    missing."""
     def whole(text: F.Column) -> F.Column:
         return F.when(text.rlike(WHOLE), text.try_cast("bigint"))
 
-    export = read_table(spark, data_dir, "user_product_map")
     count = F.trim(F.coalesce("order_count", F.lit("")))
     number = F.when(is_null_token(count), F.lit(0).cast("bigint")).otherwise(whole(count))
     product = whole(F.trim("item_sku_id"))
     accepted, rejected = split_accepted(export, product.isNotNull() & number.isNotNull())
-    save_table(rejected, rejected_table)
     counts = (accepted.groupBy(F.trim("user_log_acct").alias("user_log_acct"), product.alias("product_id"))
               .agg(F.sum(number).alias("ordercount"))
               .withColumn("usrid", md5_long_id(F.col("user_log_acct"))))
-    load = work_dir(spark, "export_ratings_load")
-    counts.write.parquet(load)
-    counts = spark.read.schema(counts.schema).parquet(load)
+    return counts, rejected
+
+
+def export_ratings(spark: SparkSession, data_dir: str, path: str | None = None, mode: str = "errorifexists",
+                   account_table: str = "account_dictionary", rejected_table: str = "export_rejected_rows") -> DataFrame:
+    """The text export as numeric order counts, one row per account and product.
+
+    Rows that can't be read go unchanged to ``rejected_table``;
+    ``account_table`` keeps each id's account name.  The counts are written to
+    ``path`` in the save mode ``mode``, by default to a new folder under the
+    checkpoint folder.  The rows returned are those of this load only."""
+    counts, rejected = read_ratings(read_table(spark, data_dir, "user_product_map"))
+    save_table(rejected, rejected_table)
+    counts = stored(counts, "export_ratings_load")
     save_table(counts.select("usrid", "user_log_acct").distinct(), account_table)
     ratings = counts.select("usrid", "product_id", "ordercount")
     write_parquet(ratings, path or work_dir(spark, "export_ratings"), mode)
     return ratings
 
 
+def merge_load(export: DataFrame, load: str, path: str) -> bool:
+    """Add one load of the text export to the ratings stored under ``path``.
+
+    Each load is a partition of its own, so none is rewritten when another
+    comes.  A load that is there already changes nothing and gives false; one
+    that broke off is written again.  Its rejected rows are in
+    ``path/rejected/load=...``."""
+    spark, folder = export.sparkSession, f"{path}/ratings/load={load}"
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return False
+    counts, rejected = read_ratings(export)
+    rejected.write.mode("overwrite").parquet(f"{path}/rejected/load={load}")
+    counts.select("usrid", "product_id", "ordercount").write.mode("overwrite").parquet(folder)
+    return True
+
+
+def merged_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """All stored ratings, one row per buyer and product, with the last load
+    (in text order) that held the pair."""
+    loads = spark.read.schema("usrid bigint, product_id bigint, ordercount bigint, load string").parquet(f"{path}/ratings")
+    return loads.groupBy("usrid", "product_id").agg(F.sum("ordercount").alias("ordercount"), F.max("load").alias("last_load"))
+
+
 _CLEAN_SQL = """
 WITH t AS (
   SELECT trim(user_log_acct, ' ') AS acct, trim(item_sku_id, ' ') AS sku,

@@ -106,3 +106,14 @@ def test_streamed_lines_are_labelled_once(spark, tmp_path):
     odds = {1: 2 / 3 * 2.5 ** 2, 2: 2 / 3 / 2.4, 3: 2 / 3, 4: 2 / 3, 5: 2 / 3}
     assert got == {k: (pytest.approx(o / (1 + o)), "spam" if o > 1 else "ham") for k, o in odds.items()}
     assert spark.read.parquet(sink).count() == 5 and os.path.isdir(ck)
+
+
+def test_a_load_counts_once(spark, tmp_path):
+    schema = "user_log_acct string, item_sku_id string, order_count string"
+    loads = {"0": [("ann", "7", "2"), ("ann", "7 ", "1"), ("bob", "x", "9")], "1": [("ann", "7", "4"), ("bob", "8", "NULL")]}
+    path = str(tmp_path / "store")
+    added = [accounts.merge_load(spark.createDataFrame(loads[name], schema), name, path) for name in ("0", "1", "0")]
+    assert added == [True, True, False]
+    rows = accounts.merged_ratings(spark, path).orderBy("product_id").collect()
+    assert [(r.product_id, r.ordercount, r.last_load) for r in rows] == [(7, 7, "1"), (8, 0, "1")]
+    assert [tuple(r)[:3] for r in spark.read.parquet(f"{path}/rejected").collect()] == [("bob", "x", "9")]
