@@ -99,7 +99,11 @@ def fit_boosted_trees(points: DataFrame, label: str, features: str, dims: int, r
     Newton step of its rows' loss, shrunk by ``penalty`` on its square and by
     ``rate``; ``least_curvature`` is what each side of a split must hold.
 
-    A task takes ``rows_per_task`` rows, or more where the session has too few
+    Trees see the bins only, so rows with the same bins are one row with their
+    number as its weight, and of features that are cut alike (as x and its
+    logarithm) only the first is looked at; the splits are the same.
+
+    A task takes ``rows_per_task`` such rows, or more where the session has too few
     cores: all tasks run at once, so the rows' bins have to fit in memory (a
     byte per feature, and 60 more a row).  Spark takes about a second to bring
     tasks together, which happens at each level, so small tables are one task.
@@ -112,23 +116,37 @@ def fit_boosted_trees(points: DataFrame, label: str, features: str, dims: int, r
     if not found["n"]:
         return trees
     edges = [np.unique(np.array(found[f"q{d}"], dtype=float)) for d in range(dims)]
-    tasks = max(1, min(spark.sparkContext.defaultParallelism, -(-found["n"] // rows_per_task)))
-    rows = stored(rows.repartition(tasks), "boosting_rows")
+
+    def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = np.array(batch["x"].tolist(), dtype=float).reshape(-1, dims)
+            code = np.stack([np.searchsorted(e, x[:, d]) for d, e in enumerate(edges)], axis=1).astype(np.uint8)
+            yield pd.DataFrame({"y": batch["y"], "code": [row.tobytes() for row in code]})
+
+    rows = stored(rows.mapInPandas(cut_up, "y double, code binary").groupBy("code")
+                  .agg(F.sum("y").alias("y"), F.count(F.lit(1)).cast("double").alias("n")), "boosting_rows")
+    byte = [F.substring("code", d + 1, 1) for d in range(dims)]
+    twins = rows.agg(F.count(F.lit(1)).alias("n"), *[F.bool_and(byte[d] == byte[e]).alias(f"t{e}_{d}") for d in range(dims) for e in range(d)]).first()
+    looked_at = np.array([d for d in range(dims) if not any(twins[f"t{e}_{d}"] for e in range(d))])
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, -(-twins["n"] // rows_per_task)))
 
     def train(grown: BoostedTrees, more: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            context, ys, codes, margins = BarrierTaskContext.get(), [], [], []
+            context, ys, ns, codes, margins = BarrierTaskContext.get(), [], [], [], []
             for batch in batches:
-                x = np.array(batch["x"].tolist(), dtype=float).reshape(-1, dims)
+                code = np.frombuffer(b"".join(batch["code"]), dtype=np.uint8).reshape(-1, dims)
                 ys.append(batch["y"].to_numpy())
-                codes.append(np.stack([np.searchsorted(e, x[:, d]) for d, e in enumerate(edges)], axis=1).astype(np.uint8))
-                margins.append(grown.margins(x))
-            y, margin = np.concatenate([np.zeros(0), *ys]), np.concatenate([np.zeros(0), *margins])
-            code = list(np.ascontiguousarray(np.concatenate([np.zeros((0, dims), np.uint8), *codes]).T))
+                ns.append(batch["n"].to_numpy())
+                codes.append(code[:, looked_at])
+                # The highest value of each bin stands for all in it.
+                margins.append(grown.margins(np.stack([np.append(e, np.inf)[code[:, d]] for d, e in enumerate(edges)], axis=1)))
+            y, n, margin = (np.concatenate([np.zeros(0), *parts]) for parts in (ys, ns, margins))
+            code = list(np.ascontiguousarray(np.concatenate([np.zeros((0, len(looked_at)), np.uint8), *codes]).T))
             new = BoostedTrees(depth)
             for _ in range(more):
                 p = 1 / (1 + np.exp(-margin))
-                feature, cut, weight, at = _grow(context, code, p - y, p * (1 - p), bins, depth, penalty, least_curvature)
+                feature, cut, weight, at = _grow(context, code, n * p - y, n * p * (1 - p), bins, depth, penalty, least_curvature)
+                feature = looked_at[feature]
                 value = np.concatenate([np.zeros(2 ** depth - 1), rate * weight])
                 margin += value[at]
                 new.features.append(feature)
