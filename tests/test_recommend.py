@@ -91,3 +91,10 @@ def test_one_product_shared_by_all(spark):
     found = cf.nearest_by_shared(ratings, "usrid", "product_id", cf.damped_cosine(), lone, "n_b", "rating > 0")
     assert found.count() == 20_000 * 50
     assert found.where("b > 50").isEmpty()
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    ratings = spark.createDataFrame([(1, 5, 1.0), (1, 6, 2.0), (2, 5, 3.0)], "usrid long, product_id long, rating double")
+    found = cf.nearest_neighbours(cf.pair_statistics(ratings, "product_id", "usrid"), cf.full_cosine())
+    after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
+    assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
