@@ -130,3 +130,15 @@ def test_boosted_survival_mechanics(spark, small_dir):
     unlabelled = duckdb.sql(f"SELECT count(*) FROM '{small_dir}/passengers.parquet' WHERE survived IS NULL").fetchall()[0][0]
     assert len(rows) == unlabelled
     assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability > 0.4) for r in rows)
+
+
+def test_boosting_keeps_one_row_for_equal_bins(spark, monkeypatch):
+    from sparklab.operators import boosting
+    kept, stored = [], boosting.stored
+    monkeypatch.setattr(boosting, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    points = spark.range(600).selectExpr("double(id % 3 = 1) as y", "array(double(id % 6), ln(id % 6 + 0.1), double(id % 2)) as x")
+    trees = boosting.fit_boosted_trees(points, "y", "x", 3, rounds=30)
+    assert kept[0].count() == 6
+    assert {1} not in [set(f) for f in trees.features]  # cut as the first feature is
+    got = trees.probability(points, "x").selectExpr("max(abs(y - probability))").first()[0]
+    assert got < 0.1
