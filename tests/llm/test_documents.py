@@ -167,6 +167,16 @@ def test_national_phone_numbers_are_redacted(spark):
     assert all("[NUMBER]" not in got[i] for i in range(400))
 
 
+def test_spans_are_learned_from_all_texts(spark, monkeypatch, tmp_path):
+    # Made-up numbers; 30,000 texts with a few forms of them.
+    from sparklab.llm import personal
+    monkeypatch.setattr(personal, "work_dir", lambda *_: str(tmp_path / "spans"))
+    texts = spark.range(30_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'phone: 415-555-2671', 'order 234567892345') as text")
+    learn_spans(propose(texts))
+    learned = spark.read.parquet(str(tmp_path / "spans"))
+    assert learned.selectExpr("sum(weight)").first()[0] == 30_000 and learned.count() <= 4
+
+
 def test_licences_are_found(documents, spark, empty):
     rows = [(1, "Released under the MIT License. MIT licenses"), (2, None), (3, ""), (4, "the GNU\nGeneral  Public-License, version 3"),
             (5, "x permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
