@@ -126,3 +126,12 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
     found = g.connected_components(spark.range(300), edges).collect()
     assert {r.label for r in found} == {0} and len(found) == 300
+
+
+def test_pagerank_never_broadcasts_the_ranks(spark, monkeypatch):
+    plans_, write = [], g._Rounds.write
+    monkeypatch.setattr(g._Rounds, "write", lambda self, df, *args, **measures: (
+        plans_.append(df._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]), write(self, df, *args, **measures))[1])
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    g.pagerank(spark.range(1, 4), edges)
+    assert plans_ and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans_)
