@@ -98,3 +98,19 @@ def test_pairs_are_not_shuffled_one_by_one(spark):
     found = cf.nearest_neighbours(cf.pair_statistics(ratings, "product_id", "usrid"), cf.full_cosine())
     after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
     assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_hold_narrow_numbers_only_where_they_fit(spark):
+    rows = [(1, 5, 1.0), (1, 6, 2.0), (2, 5, 3.0), (2, 6, 1.0)]
+    for add, half, narrow in ((0, 0.0, True), (2**40, 0.5, False)):
+        ratings = spark.createDataFrame([(u, i + add, r + half) for u, i, r in rows], "usrid long, product_id long, rating double")
+        found = cf.pair_statistics(ratings, "product_id", "usrid")
+        assert ("as int) AS b#" in _plan(found)) == narrow
+        got = {(r.a - add, r.b - add): (r.n, r.s_ab, r.n_a, r.norm_b) for r in found.collect()}
+        (p, q), (x, y) = [[r + half for _, i, r in rows if i == item] for item in (5, 6)]
+        dot = p * x + q * y
+        assert got == {(5, 6): (2, dot, 2, pytest.approx((x * x + y * y) ** 0.5)), (6, 5): (2, dot, 2, pytest.approx((p * p + q * q) ** 0.5))}
