@@ -114,3 +114,11 @@ def test_lists_hold_narrow_numbers_only_where_they_fit(spark):
         (p, q), (x, y) = [[r + half for _, i, r in rows if i == item] for item in (5, 6)]
         dot = p * x + q * y
         assert got == {(5, 6): (2, dot, 2, pytest.approx((x * x + y * y) ** 0.5)), (6, 5): (2, dot, 2, pytest.approx((p * p + q * q) ** 0.5))}
+
+
+def test_buyer_lists_go_once_to_each_task(spark, small_dir):
+    assert "collect_list(a#" in _plan(plans.user_pair_similarities(spark, small_dir))
+    ratings = spark.createDataFrame([(u, i, float(u % 3 + i)) for u in range(12) for i in range(4) if (u + i) % 3],
+                                    "usrid long, product_id long, rating double")
+    plain, shared = (sorted(map(tuple, cf.pair_statistics(ratings, "usrid", "product_id", 5, 40, grouped=g).collect())) for g in (False, True))
+    assert plain == shared and plain
