@@ -122,3 +122,7 @@ def test_buyer_lists_go_once_to_each_task(spark, small_dir):
                                     "usrid long, product_id long, rating double")
     plain, shared = (sorted(map(tuple, cf.pair_statistics(ratings, "usrid", "product_id", 5, 40, grouped=g).collect())) for g in (False, True))
     assert plain == shared and plain
+
+
+def test_whole_cosines_leave_rating_counts_out_of_the_lists(spark, small_dir):
+    assert "n_b#" not in _plan(plans.item_full_cosine_neighbours(spark, small_dir))
