@@ -117,3 +117,13 @@ def test_a_load_counts_once(spark, tmp_path):
     rows = accounts.merged_ratings(spark, path).orderBy("product_id").collect()
     assert [(r.product_id, r.ordercount, r.last_load) for r in rows] == [(7, 7, "1"), (8, 0, "1")]
     assert [tuple(r)[:3] for r in spark.read.parquet(f"{path}/rejected").collect()] == [("bob", "x", "9")]
+
+
+def test_best_unseen_passes_on_only_what_can_be_best(spark):
+    """Products with short factors can't reach a place, so their blocks pass on nothing."""
+    users = spark.range(1, 41).selectExpr("id usrid", "array(float(1), float(id % 3)) usrid_factors")
+    items = spark.range(1, 201).selectExpr("id product_id", "transform(array(1, 2), x -> float(if(id <= 8, 9 + id, 1 / id))) product_id_factors")
+    seen = spark.createDataFrame([(u, 8) for u in range(1, 41)], "usrid long, product_id long")
+    found = factorization.best_unseen(users, items, seen, 3, block=8)
+    assert {u: [r.product_id for r in found.where(f"usrid = {u}").orderBy("rank").collect()] for u in (1, 3)} == {1: [7, 6, 5], 3: [7, 6, 5]}
+    assert "least#" in found._jdf.queryExecution().executedPlan().toString()
