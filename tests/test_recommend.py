@@ -126,3 +126,16 @@ def test_buyer_lists_go_once_to_each_task(spark, small_dir):
 
 def test_whole_cosines_leave_rating_counts_out_of_the_lists(spark, small_dir):
     assert "n_b#" not in _plan(plans.item_full_cosine_neighbours(spark, small_dir))
+
+
+def _after_meeting(plan):
+    assert "Generate inline" in plan
+    return plan.split("Generate inline")[0]
+
+
+def test_near_buyers_are_added_up_where_they_meet(spark, monkeypatch):
+    plans_, write = {}, cf.stored
+    monkeypatch.setattr(cf, "stored", lambda df, name: (plans_.update({name: _plan(df)}), write(df, name))[1])
+    ratings = spark.createDataFrame([(1, 5, 1.0), (1, 6, 2.0), (2, 5, 3.0), (2, 6, 1.0)], "usrid long, product_id long, rating double")
+    cf.nearest_by_shared(ratings, "usrid", "product_id", cf.pearson(1.0), F.lit(0.0))
+    assert "Exchange" not in _after_meeting(plans_["neighbours"])
