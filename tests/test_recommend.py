@@ -139,3 +139,11 @@ def test_near_buyers_are_added_up_where_they_meet(spark, monkeypatch):
     ratings = spark.createDataFrame([(1, 5, 1.0), (1, 6, 2.0), (2, 5, 3.0), (2, 6, 1.0)], "usrid long, product_id long, rating double")
     cf.nearest_by_shared(ratings, "usrid", "product_id", cf.pearson(1.0), F.lit(0.0))
     assert "Exchange" not in _after_meeting(plans_["neighbours"])
+
+
+def test_scores_are_added_up_where_the_lists_arrive(spark):
+    capped = spark.createDataFrame([(1, 5, 4.0), (1, 6, 1.0), (2, 5, 2.5)], "usrid long, product_id long, rating double")
+    near = spark.createDataFrame([(5, 7, 0.5), (6, 7, 0.25), (5, 8, 0.1), (6, 9, 1 / 3)], "a long, b long, similarity double")
+    found = cf.recommend_item_based(capped, near, capped.select("usrid", "product_id"), "usrid", "product_id")
+    assert "Exchange" not in _after_meeting(_plan(found))
+    assert {(r.usrid, r.product_id): r.score for r in found.collect()} == {(1, 7): 3.0, (1, 8): 4.0, (1, 9): 1.0, (2, 7): 2.5, (2, 8): 2.5}
