@@ -147,3 +147,12 @@ def test_scores_are_added_up_where_the_lists_arrive(spark):
     found = cf.recommend_item_based(capped, near, capped.select("usrid", "product_id"), "usrid", "product_id")
     assert "Exchange" not in _after_meeting(_plan(found))
     assert {(r.usrid, r.product_id): r.score for r in found.collect()} == {(1, 7): 3.0, (1, 8): 4.0, (1, 9): 1.0, (2, 7): 2.5, (2, 8): 2.5}
+
+
+def test_a_buyer_with_very_many_rows_gets_nothing_it_has(spark):
+    capped = spark.createDataFrame([(1, 5, 4.0), (2, 5, 2.0)], "usrid long, product_id long, rating double")
+    near = spark.createDataFrame([(5, i, 0.5) for i in range(10, 16)], "a long, b long, similarity double")
+    has = spark.range(12, 60).selectExpr("1L as usrid", "id as product_id")
+    scores = cf.weighted_scores(capped.withColumnRenamed("product_id", "a"), near.withColumnRenamed("b", "product_id"), has, "a", "usrid",
+                                "product_id", max_excluded=20)
+    assert {(r.usrid, r.product_id) for r in scores.collect()} == {(1, 10), (1, 11), *((2, i) for i in range(10, 16))}
