@@ -156,3 +156,26 @@ def test_a_buyer_with_very_many_rows_gets_nothing_it_has(spark):
     scores = cf.weighted_scores(capped.withColumnRenamed("product_id", "a"), near.withColumnRenamed("b", "product_id"), has, "a", "usrid",
                                 "product_id", max_excluded=20)
     assert {(r.usrid, r.product_id) for r in scores.collect()} == {(1, 10), (1, 11), *((2, i) for i in range(10, 16))}
+
+
+def test_finished_iterations_leave_the_disk(spark):
+    import gc
+    import time
+
+    from sparklab.session import old_shuffles_freed
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def made():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size())}
+
+    before = made()
+    spark.range(1000).repartition(3).groupBy("id").count().collect()
+    left = {f for f in made() - before if f.startswith("shuffle_")}
+    assert left
+    gc.collect()
+    with old_shuffles_freed(spark, 0.2):
+        until = time.time() + 30
+        while left & made() and time.time() < until:
+            time.sleep(0.2)
+    assert not left & made()
