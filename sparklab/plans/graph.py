@@ -90,9 +90,8 @@ def wiki_pagerank_top_titles(spark: SparkSession, data_dir: str, k: int = 10,
     """The link-graph job: load, rank to tolerance, list the ``k`` top titles."""
     v, links = _vertices(spark, data_dir)
     ranks = g.pagerank(v.select(ID), links, tol, id_col=ID, src="src_id", dst="dst_id")
-    titled = ranks.join(v.select(ID, "title"), ID)
-    top = top_k(titled, [F.col("rank").desc(), F.col(ID).asc()], k, "position")
-    return top.select(ID, "title", "rank", F.col("position").cast("int"))
+    top = top_k(ranks, [F.col("rank").desc(), F.col(ID).asc()], k, "position")
+    return v.select(ID, "title").join(F.broadcast(top), ID).select(ID, "title", "rank", F.col("position").cast("int"))
 
 
 def wiki_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,10 @@ def test_pagerank_never_broadcasts_the_ranks(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
     g.pagerank(spark.range(1, 4), edges)
     assert plans_ and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans_)
+
+
+def test_vertices_are_never_broadcast(spark):
+    verts = spark.createDataFrame([(1, "one"), (4, "four")], "id long, title string")
+    found = g.build_vertices(verts, spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long"), attrs=("title",))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.title, r.has_vertex) for r in found.collect()} == {(1, "one", True), (4, "four", True), (2, None, False), (3, None, False)}
