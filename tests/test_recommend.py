@@ -84,6 +84,29 @@ def test_pruned_neighbours_equal_all_pairs(spark):
             assert sorted(tuple(r) for r in got.select("a", "b", "similarity", "rank").collect()) == sorted(map(tuple, want))
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    import time
+
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def made():
+        files = disk.getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+    before = made()
+    cf.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    end = time.time() + 5
+    while made() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not made() - before
+
+
+def test_hidden_ratings_are_ranked_from_stored_neighbours(spark, small_dir, monkeypatch):
+    score, plans_ = cf.weighted_scores, []
+    monkeypatch.setattr(cf, "weighted_scores", lambda weights, lists, *more: (plans_.append(_plan(lists)), score(weights, lists, *more))[1])
+    assert plans.item_cf_holdout_eval(spark, small_dir).count()
+    assert "Exchange" not in plans_[0]
+
+
 def test_one_product_shared_by_all(spark):
     """20,000 buyers make 400 million pairs, of which 60 each are looked at."""
     ratings = spark.range(20_000).selectExpr("id as usrid", "7L as product_id", "1.0D as rating")
