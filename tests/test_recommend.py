@@ -84,6 +84,17 @@ def test_pruned_neighbours_equal_all_pairs(spark):
             assert sorted(tuple(r) for r in got.select("a", "b", "similarity", "rank").collect()) == sorted(map(tuple, want))
 
 
+def test_buyers_take_turns_where_pairs_are_many(spark, monkeypatch):
+    written, write = [], cf.stored
+    monkeypatch.setattr(cf, "stored", lambda df, name: (written.append(name), write(df, name))[1])
+    ratings = spark.createDataFrame([(u, i, float((u * i) % 5)) for u in range(30) for i in range(9) if (u + i) % 4],
+                                    "usrid bigint, product_id bigint, rating double")
+    one, many = (sorted(map(tuple, cf.nearest_by_shared(ratings, "usrid", "product_id", cf.pearson(1.0), F.lit(0.0), k=3, spare=0,
+                                                        pairs_per_round=n).collect())) for n in (100_000, 1))
+    assert one == many and len(one) == 90
+    assert written.count("neighbours") > 2
+
+
 def test_stored_rows_leave_no_shuffle_files(spark):
     import time
 
