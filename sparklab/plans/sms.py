@@ -8,9 +8,9 @@ Two tokenisations are used, as the jobs define them: ``lower_words``
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StringIndexer,
                                 Word2Vec)
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import lower_words, space_words
 from ..operators.features import fold_of, seeded_split, stratified_sample
-from ..operators.models import probability_of, save_and_reload
+from ..operators.models import probability_of, save_and_reload, topics_by_em
 from ..operators.ranking import ordered_index, top_k
-from ..session import checkpoint_root, work_dir
+from ..session import work_dir
 from ..sources.tables import read_table
 
 SEED = 42
@@ -207,19 +207,14 @@ def sms_lda_topics(spark: SparkSession, data_dir: str, k: int = 3, terms: int =
     """EM LDA with ``k`` topics over term counts; each topic's top terms.
     The per-message topic mixtures are written to the shared folder."""
     msgs = _messages(spark, data_dir).select("msg_id", lower_words(F.col("message")).alias("tokens"))
-    checkpoint_root(spark)  # before training starts, so that it can cut its lineage
     n_terms = msgs.select(F.explode("tokens")).distinct().count()
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max(1, n_terms)).fit(msgs)
-    corpus = cv.transform(msgs)
-    model = LDA(k=k, optimizer="em", seed=SEED, featuresCol="counts").fit(corpus)
-    (model.transform(corpus).select("msg_id", vector_to_array("topicDistribution").alias("mixture"))
-     .write.parquet(work_dir(spark, "sms_topic_mixtures")))
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    topics = model.describeTopics(terms).select(
-        F.col("topic").cast("int"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
-    return topics.select("topic", (F.col("pos") + 1).cast("int").alias("rank"),
-                         F.col("t.termIndices").alias("term_index"), F.col("t.termWeights").alias("weight")) \
-        .join(vocab, "term_index").select("topic", "rank", "term", "weight")
+    shares, mixtures = topics_by_em(cv.transform(msgs), "msg_id", "counts", len(cv.vocabulary), k, SEED)
+    mixtures.write.parquet(work_dir(spark, "sms_topic_mixtures"))
+    best = np.argsort(-shares, axis=0, kind="stable")[:terms]
+    return spark.createDataFrame([(topic, rank + 1, cv.vocabulary[term], float(shares[term, topic]))
+                                  for topic in range(k) for rank, term in enumerate(best[:, topic])],
+                                 "topic int, rank int, term string, weight double")
 
 
 def sms_spam_mlp(spark: SparkSession, data_dir: str) -> DataFrame:

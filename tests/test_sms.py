@@ -75,6 +75,25 @@ def test_lda_topics(spark, small_dir):
         assert w == sorted(w, reverse=True)
 
 
+def test_topics_equal_those_of_the_graph_form(spark):
+    """Two kinds of made-up texts, and one without words."""
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.linalg import SparseVector
+
+    from sparklab.operators.models import topics_by_em
+    draw = np.random.default_rng(3)
+    rows = [(i, SparseVector(12, {t: int(c) for t, c in enumerate(draw.poisson(60 if i % 2 else 1, 6)) if c}
+                             | {t + 6: int(c) for t, c in enumerate(draw.poisson(1 if i % 2 else 60, 6)) if c})) for i in range(40)]
+    texts = spark.createDataFrame([*rows, (40, SparseVector(12, {}))], ["id", "counts"])
+    shares, mixtures = topics_by_em(texts, "id", "counts", 12, 2, 1, iterations=60)
+    want = LDA(k=2, optimizer="em", seed=1, maxIter=60, featuresCol="counts").fit(texts).topicsMatrix().toArray()
+    want = want / want.sum(axis=0)
+    assert np.allclose(sorted(shares.T.tolist()), sorted(want.T.tolist()), atol=0.01)
+    got = {r.id: r.mixture for r in mixtures.collect()}
+    assert got[40] == [0, 0] and all(sum(got[i]) == pytest.approx(1) for i in range(40))
+    assert len({int(np.argmax(got[i])) for i in range(0, 40, 2)}) == 1 != len({int(np.argmax(got[i])) for i in range(2)})
+
+
 def test_text_classifiers(spark, small_dir):
     rows = plans.sms_text_logistic(spark, small_dir).collect()
     acc = sum(1 for r in rows if r.y == r.prediction) / len(rows)
